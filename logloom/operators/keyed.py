@@ -44,7 +44,7 @@ def drop_heavy_keys(
     heavy = heavy_keys(df, key, max_count, group).select(*keys).checkpoint(eager=True)
     if heavy.count() <= broadcast_max_keys:
         heavy = F.broadcast(heavy)
-    return df.join(heavy, keys, "left_anti")
+    return df.join(heavy, keys, "left_anti").select(*df.columns)
 
 
 def sum_by_key(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.time import epoch_seconds
+from logloom.operators.joins import left_join_spread_nulls
 from logloom.schemas import CARRIED_COLUMNS, REDUCED_COLUMNS
 
-# Null join keys are spread over this many shuffle partitions.
-NULL_KEY_SPREAD = 64
-
-
 def filter_requests(df: DataFrame, source: int = 4, id_method: int = 150) -> DataFrame:
     """Keep one traffic class: both codes must match; a null in either drops the row.
 
@@ -34,24 +31,14 @@ def attach_metadata(
     on: str = "request_id",
     columns=("iab_category",),
     group=(),
-    spread: int = NULL_KEY_SPREAD,
 ) -> DataFrame:
     """Left outer equi join to a projection of the metadata log.
 
     Each row gets one output row per metadata row with an equal non-null key
     (duplicates multiply) or one row with nulls.  Nothing is deduplicated.
-    ``group`` adds equality columns, such as the log day.
-
-    Rows with a null key can never match.  Instead of hashing them all into
-    one shuffle partition, they carry a small row-hash salt the metadata
-    side never has, which spreads them across partitions without changing any
-    value.  Metadata rows with a null key are dropped before the shuffle.
+    ``group`` adds equality columns, such as the log day.  Null-key rows are
+    spread across partitions rather than hashed into one
+    (:func:`logloom.operators.joins.left_join_spread_nulls`).
     """
-    keys = [*group, on]
-    right = meta.where(F.col(on).isNotNull()).select(*keys, *columns).withColumn("_spread", F.lit(0))
-    salt = F.when(
-        F.col(on).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)) + 1
-    ).otherwise(0)
-    left = df.withColumn("_spread", salt)
-    joined = left.join(right, [*keys, "_spread"], "left")
-    return joined.select(*df.columns, *columns)
+    right = meta.select(*group, on, *columns)
+    return left_join_spread_nulls(df, right, on, group)
