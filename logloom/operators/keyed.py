@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.sources.tables import materialize
+
 # Largest heavy-key set that is broadcast to every task.  Beyond it the
 # exclusion is a shuffled anti join, with AQE splitting skewed partitions.
 BROADCAST_MAX_KEYS = 2_000_000
@@ -41,7 +43,7 @@ def drop_heavy_keys(
     Otherwise the anti join is shuffled on the key.
     """
     keys = [*group, key]
-    heavy = heavy_keys(df, key, max_count, group).select(*keys).checkpoint(eager=True)
+    heavy = materialize(heavy_keys(df, key, max_count, group).select(*keys))
     if heavy.count() <= broadcast_max_keys:
         heavy = F.broadcast(heavy)
     return df.join(heavy, keys, "left_anti").select(*df.columns)

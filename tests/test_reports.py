@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logloom.plans import consumers, quality, reduction, stages, traffic
+from logloom.plans import consumers, quality, reduction, stages, traffic, words
 from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
@@ -52,3 +52,21 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, scale):
     root = os.path.join(data_root(), scale)
     assert_matches_sql(job(spark, root), sql, root)
+
+
+WORD_CASES = [
+    (words.word_count_files, words.WORD_COUNT_FILES_SQL),
+    (words.word_frequency_rank, words.WORD_FREQUENCY_RANK_SQL),
+    (words.word_document_frequency, words.WORD_DOCUMENT_FREQUENCY_SQL),
+    (words.words_by_language, words.WORDS_BY_LANGUAGE_SQL),
+    (words.word_count_documents, words.WORD_COUNT_DOCUMENTS_SQL),
+    (words.file_token_profile, words.FILE_TOKEN_PROFILE_SQL),
+    (words.word_count_by_topic, words.WORD_COUNT_BY_TOPIC_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WORD_CASES, ids=[c[0].__name__ for c in WORD_CASES])
+def test_word_report_matches_sql(spark, job, sql, scale):
+    root = os.path.join(data_root(), scale)
+    assert_matches_sql(job(spark, root), sql, root)
