@@ -35,16 +35,25 @@ def day_location(root: str, day) -> str:
 
 
 def pending_days(
-    requests: DataFrame, metadata: DataFrame, completed: DataFrame, start_day: str = START_DAY
+    requests: DataFrame,
+    metadata: DataFrame,
+    completed: DataFrame,
+    start_day: str = START_DAY,
+    require_metadata: bool = True,
 ) -> DataFrame:
-    """Days on or after ``start_day`` with both inputs present and no completion record."""
+    """Days on or after ``start_day`` with both inputs present and no completion record.
+
+    Without ``require_metadata`` a day with requests but no metadata is
+    pending too (its rows then carry null categories).
+    """
     start = F.lit(start_day).cast("date")
     req = requests.where(F.col("log_day") >= start).groupBy("log_day").agg(F.count(F.lit(1)).alias("request_rows"))
     meta = metadata.where(F.col("log_day") >= start).groupBy("log_day").agg(
         F.count(F.lit(1)).alias("metadata_rows")
     )
     done = completed.select("log_day").distinct()
-    return req.join(meta, "log_day").join(done, "log_day", "left_anti")
+    both = req.join(meta, "log_day", "inner" if require_metadata else "left")
+    return both.join(done, "log_day", "left_anti")
 
 
 def reduce_day(requests: DataFrame, metadata: DataFrame, day, max_count: int = 10000) -> DataFrame:
@@ -101,6 +110,7 @@ def reduce_pending(
     start_day: str = START_DAY,
     max_count: int = 10000,
     partitions: int | None = None,
+    require_metadata: bool = True,
 ) -> list:
     """Incremental catch-up: reduce, write and record every pending day; return the days done.
 
@@ -110,7 +120,7 @@ def reduce_pending(
     pending day and writes nothing.  The list of days is small and bounded
     by the calendar, so it is collected to drive the loop.
     """
-    todo = pending_days(requests, metadata, read_completion(spark, completion_path), start_day)
+    todo = pending_days(requests, metadata, read_completion(spark, completion_path), start_day, require_metadata)
     days = sorted(r.log_day for r in todo.select("log_day").collect())
     for day in days:
         replace_day(spark, out_root, requests, metadata, day, max_count, partitions)
