@@ -30,19 +30,21 @@ def reduce_requests(
     id_method: int = 150,
     max_count: int = 10000,
     by_day: bool = False,
+    carry=(),
 ) -> DataFrame:
     """The 15 reduced columns for one run of requests.
 
     With ``by_day`` every ``log_day`` is its own run: the limit is counted
     per day, a metadata row joins only requests of its own day, and
-    ``log_day`` is kept as a 16th column.
+    ``log_day`` is kept as a 16th column.  ``carry`` names further request
+    columns to keep after the reduced ones.
     """
     day = ("log_day",) if by_day else ()
     kept = filter_requests(requests, source, id_method)
-    projected = project_requests(kept, extra=day)
+    projected = project_requests(kept, extra=(*day, *carry))
     remaining = drop_heavy_keys(projected, "consumer_id", max_count, group=day)
     enriched = attach_metadata(remaining, metadata, group=day)
-    return project_output(enriched, extra=day)
+    return project_output(enriched, extra=(*day, *carry))
 
 
 def consumer_layout(df: DataFrame, partitions: int | None = 3000) -> DataFrame:
