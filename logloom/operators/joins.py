@@ -6,18 +6,28 @@ from pyspark.sql import functions as F
 # Null join keys are spread over this many shuffle partitions.
 NULL_KEY_SPREAD = 64
 
+_MATCHABLE = "\u0001"
+_UNMATCHABLE = "\u0000"
 
-def null_spread(df: DataFrame, key: str, spread: int = NULL_KEY_SPREAD) -> Column:
-    """0 for a non-null key; for a null key a row-hash value in 1..spread.
 
-    Joined on together with the key, it sends null-key rows (which can never
-    match) to many partitions instead of the single partition that hashing
-    the null value gives.  The hash is deterministic, so a recomputed task
-    routes its rows exactly as the first attempt did.
+def spread_key(df: DataFrame, key: str, spread: int = NULL_KEY_SPREAD) -> Column:
+    """A join key equal across sides for non-null keys and unmatchable for null ones.
+
+    A non-null key becomes its text behind a marker byte; a null key
+    becomes a different marker followed by a row-hash bucket (1..spread), so
+    null-key rows hash to many shuffle partitions instead of one and still
+    match nothing.  The hash is deterministic: a recomputed task routes its
+    rows exactly as the first attempt did.
     """
-    return F.when(
-        F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)) + 1
-    ).otherwise(0)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)).cast("string")
+    return F.when(F.col(key).isNull(), F.concat(F.lit(_UNMATCHABLE), bucket)).otherwise(
+        F.concat(F.lit(_MATCHABLE), F.col(key).cast("string"))
+    )
+
+
+def matchable_key(key: str) -> Column:
+    """The right-hand side of :func:`spread_key` for a column without nulls."""
+    return F.concat(F.lit(_MATCHABLE), F.col(key).cast("string"))
 
 
 def left_join_spread_nulls(
@@ -31,6 +41,6 @@ def left_join_spread_nulls(
     """
     keys = [*group, key]
     extra = [c for c in right.columns if c not in keys]
-    r = right.where(F.col(key).isNotNull()).withColumn("_spread", F.lit(0))
-    l = left.withColumn("_spread", null_spread(left, key, spread))
-    return l.join(r, [*keys, "_spread"], "left").select(*left.columns, *extra)
+    r = right.where(F.col(key).isNotNull()).select(*group, matchable_key(key).alias("_jk"), *extra)
+    l = left.withColumn("_jk", spread_key(left, key, spread))
+    return l.join(r, [*group, "_jk"], "left").select(*left.columns, *extra)
