@@ -22,6 +22,16 @@ def split_lines(c) -> Column:
     return F.split(_as_col(c), "\r\n|\r|\n", -1)
 
 
+def split_text_words(c) -> Column:
+    """Words of a multi-line text in one pass: split at CRLF, CR, LF or a single space.
+
+    The pieces are exactly those of :func:`split_lines` followed by
+    :func:`split_words` on every line, in order, without the intermediate
+    rows.
+    """
+    return F.split(_as_col(c), "\r\n|\r|\n| ", -1)
+
+
 def python_tuple_text(word, count) -> Column:
     """Render ``(word, count)`` the way Python 3 prints the tuple.
 

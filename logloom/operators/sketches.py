@@ -81,26 +81,33 @@ def heavy_hitters(
     )
 
 
-def minhash_signatures(pairs: DataFrame, set_col: str, member: str, hashes: int = 512, seed: int = 29) -> DataFrame:
+def minhash_signatures(
+    pairs: DataFrame, set_col: str, member: str, hashes: int = 512, seed: int = 29, chunk: int = 64
+) -> DataFrame:
     """``(set_col, sig)``: a MinHash signature of ``hashes`` independent hash minima per set.
 
-    Each distinct (set, member) pair is hashed under every seed and the
-    minimum per (set, seed) is kept.  The minimum aggregates partially
-    before the shuffle, so a large set never gathers its members in one
-    task; only ``hashes`` values per set move.  Any set size is estimated
-    equally well: each position agrees with probability equal to the
-    Jaccard similarity.
+    Each member is hashed once; position ``i`` of the signature is the
+    minimum over members of a second hash keyed by ``i``.  Positions are
+    computed ``chunk`` at a time (each row is repeated once per chunk), so
+    every aggregation stays narrow enough for whole-stage code generation.
+    The minima aggregate partially before the shuffle, so a large set never
+    gathers its members in one task; only ``hashes`` values per set move.
+    Any set size is estimated equally well: each position agrees with
+    probability equal to the Jaccard similarity.
     """
-    distinct = pairs.select(set_col, member).distinct()
-    seeds = F.sequence(F.lit(seed), F.lit(seed + hashes - 1))
-    mins = (
-        distinct.select(set_col, F.explode(F.transform(seeds, lambda s: F.struct(s.alias("i"), F.xxhash64(s, F.col(member)).alias("h")))).alias("p"))
-        .select(set_col, F.col("p.i").alias("i"), F.col("p.h").alias("h"))
-        .groupBy(set_col, "i")
-        .agg(F.min("h").alias("h"))
+    chunks = hashes // chunk
+    base = F.xxhash64(F.lit(seed), F.col(member))
+    rows = pairs.select(
+        set_col, base.alias("_h"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk")
+    )
+    mins = rows.groupBy(set_col, "_chunk").agg(
+        *[F.min(F.xxhash64(F.col("_chunk") * chunk + i, F.col("_h"))).alias(f"_m{i}") for i in range(chunk)]
     )
-    return mins.groupBy(set_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda e: e["h"]).alias("sig")
+    packed = mins.select(set_col, "_chunk", F.array(*[f"_m{i}" for i in range(chunk)]).alias("_part"))
+    return packed.groupBy(set_col).agg(
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda e: e["_part"])
+        ).alias("sig")
     )
 
 

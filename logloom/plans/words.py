@@ -9,7 +9,8 @@ piles raw tokens into one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.text import split_lines, split_words
+from logloom.functions.text import split_lines, split_text_words, split_words
+from logloom.operators.layout import spread_narrow_input
 from logloom.operators.text import tokenize, word_count
 from logloom.sources.sinks import render_counts, write_counts
 from logloom.sources.tables import load_table
@@ -17,7 +18,11 @@ from logloom.sources.text import read_lines
 
 
 def _lines(spark, root):
-    return load_table(spark, root, "text_files")
+    return spread_narrow_input(load_table(spark, root, "text_files"))
+
+
+def _documents(spark, root):
+    return spread_narrow_input(load_table(spark, root, "documents").select("lang", "text"))
 
 
 def document_lines(documents: DataFrame, keep=()) -> DataFrame:
@@ -32,7 +37,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> st
 
     An existing output path is an error.
     """
-    return write_counts(word_count(read_lines(spark, input_path)), output_path)
+    return write_counts(word_count(spread_narrow_input(read_lines(spark, input_path))), output_path)
 
 
 def word_count_files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,17 +75,14 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def words_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of the document corpus per document language."""
-    lines = document_lines(load_table(spark, root, "documents"), keep=("lang",))
-    return (
-        tokenize(lines, "line", keep=("lang",))
-        .groupBy("lang", "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    docs = _documents(spark, root).select("lang", F.explode(split_text_words("text")).alias("word"))
+    return docs.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_count_documents(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the document corpus, split into lines first."""
-    return word_count(document_lines(load_table(spark, root, "documents")), "line")
+    docs = _documents(spark, root).select(F.explode(split_text_words("text")).alias("word"))
+    return docs.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def file_token_profile(spark: SparkSession, root: str) -> DataFrame:

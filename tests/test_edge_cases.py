@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logloom.functions.text import python_tuple_text, split_lines
+from logloom.functions.text import python_tuple_text, split_lines, split_text_words, split_words
 from logloom.functions.time import epoch_seconds, zone_offset_minutes
 from logloom.operators.keyed import count_by_key, drop_heavy_keys, heavy_keys
 from logloom.operators.text import word_count
@@ -178,3 +178,15 @@ def test_split_lines(spark):
     df = spark.createDataFrame([("a\r\nb\rc\nd\n",), ("",)], "t string")
     got = [r[0] for r in df.select(split_lines("t")).collect()]
     assert got == [["a", "b", "c", "d", ""], [""]]
+
+
+def test_split_text_words_equals_lines_then_words(spark):
+    # Made-up texts covering every line break, doubled and edge spaces, and empty lines.
+    texts = ["a b\nc", "a\n\nb", "a \r\nb\r c\n", "", "  x\t y  ", "\r\n\r\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    one = [r[0] for r in df.select(split_text_words("t")).collect()]
+    two = [
+        None if r[0] is None else [w for line in r[0] for w in line]
+        for r in df.select(F.transform(split_lines("t"), lambda x: split_words(x))).collect()
+    ]
+    assert one == two
