@@ -32,19 +32,19 @@ def zone_offset_minutes(c) -> Column:
 
     ``Z``, ``UTC`` and ``GMT`` are 0; ``-05:00`` is -300.  Null when the text
     does not follow the accepted layout or the offset is out of range
-    (hours above 23 or minutes above 59).
+    (hours above 23 or minutes above 59).  One regular-expression test
+    validates the text; the fixed-width parts are then cut out by position.
     """
     c = _as_col(c)
-    zone = F.regexp_extract(c, REQUEST_TIME_PATTERN, 2)
-    sign = F.regexp_extract(zone, _OFFSET_PATTERN, 1)
-    hours = F.regexp_extract(zone, _OFFSET_PATTERN, 2).try_cast("int")
-    minutes = F.regexp_extract(zone, _OFFSET_PATTERN, 3).try_cast("int")
-    signed = F.when(sign == "-", -1).otherwise(1) * (hours * 60 + minutes)
-    return (
-        F.when(zone.isin("Z", "UTC", "GMT"), F.lit(0))
-        .when((hours < 24) & (minutes < 60), signed)
-        .cast("int")
-    )
+    zone = F.substring(c, 25, 16)
+    signed = F.when(zone.startswith("GMT"), F.substring(zone, 4, 16)).otherwise(zone)
+    hours = F.substring(signed, 2, 2).try_cast("int")
+    minutes = F.substring(signed, -2, 2).try_cast("int")
+    offset = F.when(F.substring(signed, 1, 1) == "-", -1).otherwise(1) * (hours * 60 + minutes)
+    return F.when(
+        c.rlike(REQUEST_TIME_PATTERN),
+        F.when(zone.isin("Z", "UTC", "GMT"), F.lit(0)).when((hours < 24) & (minutes < 60), offset),
+    ).cast("int")
 
 
 def epoch_seconds(c) -> Column:
@@ -53,14 +53,10 @@ def epoch_seconds(c) -> Column:
     The zone written in the text decides; no other column is consulted.
     """
     c = _as_col(c)
-    wall = F.regexp_extract(c, REQUEST_TIME_PATTERN, 1)
     utc_wall = F.try_to_timestamp(
-        F.concat(wall, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")
+        F.concat(F.substring(c, 1, 19), F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")
     )
-    offset = zone_offset_minutes(c)
-    return F.when(
-        wall != "", F.unix_seconds(utc_wall) - offset.cast("long") * 60
-    ).cast("long")
+    return (F.unix_seconds(utc_wall) - zone_offset_minutes(c).cast("long") * 60).cast("long")
 
 
 def duckdb_epoch_seconds(expr: str) -> str:
