@@ -4,11 +4,12 @@ Consumers and requests are described by bags of tokens (``app=<id>``,
 ``cat=<IAB code>``, ``dev=<model>`` ...).  Bags are built with grouped
 aggregation, so a consumer's many rows collapse to its distinct tokens before
 any model sees them; the tokens are hashed into a fixed-width sparse vector
-and fed to MLlib's distributed estimators (logistic regression, k-means).
+and fed to MLlib's distributed estimators (multinomial naive Bayes, which
+fits in one aggregation pass, and k-means).
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -52,7 +53,7 @@ def known_consumers(df: DataFrame) -> DataFrame:
 
 
 class TokenClassifier:
-    """A label index plus a hashed-token logistic regression, fitted on labelled bags."""
+    """A label index plus a hashed-token naive Bayes model, fitted on labelled bags."""
 
     def __init__(self, labels, model: PipelineModel):
         self.labels = list(labels)
@@ -65,14 +66,19 @@ class TokenClassifier:
         return back.transform(scored)
 
 
-def fit_classifier(bags: DataFrame, labels: DataFrame, key: str, label_col: str, reg: float = 0.02) -> TokenClassifier:
-    """Fit a hashed-token logistic regression of ``label_col`` on the bags of labelled keys."""
+def fit_classifier(
+    bags: DataFrame, labels: DataFrame, key: str, label_col: str, smoothing: float = 0.5
+) -> TokenClassifier:
+    """Fit a hashed-token multinomial naive Bayes model of ``label_col`` on labelled bags.
+
+    Training is one distributed aggregation of token counts per label.
+    """
     train = bags.join(labels.select(key, label_col), key)
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip").fit(train)
     model = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(maxIter=60, regParam=reg, family="multinomial"),
+            NaiveBayes(smoothing=smoothing, modelType="multinomial"),
         ]
     ).fit(indexer.transform(train))
     return TokenClassifier(indexer.labels, model)
