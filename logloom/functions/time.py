@@ -60,7 +60,7 @@ def epoch_seconds(c) -> Column:
 
 
 def duckdb_epoch_seconds(expr: str) -> str:
-    """The same parse written for DuckDB, used by reference SQL in tests."""
+    """The same parse written for DuckDB, used by equivalent SQL in tests."""
     pat = REQUEST_TIME_PATTERN
     return (
         "(CASE WHEN regexp_full_match({e}, '{p}') THEN "

@@ -70,21 +70,21 @@ def sample_requests_by_consumer(spark: SparkSession, root: str, k: int = 100) ->
 
 _TS = duckdb_epoch_seconds("request_time")
 
-# Reference SQL: activity span per consumer.
+# Equivalent SQL: activity span per consumer.
 CONSUMER_ACTIVITY_SPAN_SQL = f"""
 SELECT consumer_id, count(*) AS requests, count(DISTINCT log_day) AS days,
        min({_TS}) AS first_seen, max({_TS}) AS last_seen
 FROM ad_requests WHERE consumer_id IS NOT NULL GROUP BY consumer_id
 """
 
-# Reference SQL: kept requests per consumer and day.
+# Equivalent SQL: kept requests per consumer and day.
 REQUESTS_PER_CONSUMER_DAY_SQL = """
 SELECT consumer_id, log_day, count(*) AS requests FROM ad_requests
 WHERE request_source = 4 AND consumer_id_method = 150 AND consumer_id IS NOT NULL
 GROUP BY consumer_id, log_day
 """
 
-# Reference SQL: top ten consumers per day.
+# Equivalent SQL: top ten consumers per day.
 TOP_CONSUMERS_BY_DAY_SQL = """
 SELECT log_day, CAST(rank AS INTEGER) AS rank, consumer_id, requests FROM (
   SELECT log_day, consumer_id, count(*) AS requests,
@@ -93,7 +93,7 @@ SELECT log_day, CAST(rank AS INTEGER) AS rank, consumer_id, requests FROM (
 ) WHERE rank <= 10
 """
 
-# Reference SQL: gaps between consecutive requests, row by row.
+# Equivalent SQL: gaps between consecutive requests, row by row.
 CONSUMER_REQUEST_GAPS_SQL = f"""
 WITH t AS (
   SELECT consumer_id, {_TS} AS ts FROM ad_requests WHERE consumer_id IS NOT NULL
@@ -106,7 +106,7 @@ SELECT consumer_id, count(gap) AS gaps, min(gap) AS min_gap, max(gap) AS max_gap
 FROM g GROUP BY consumer_id HAVING count(gap) >= 1
 """
 
-# Reference SQL: sessions split at silences above 1800 seconds, row by row.
+# Equivalent SQL: sessions split at silences above 1800 seconds, row by row.
 CONSUMER_SESSIONS_SQL = f"""
 WITH t AS (
   SELECT consumer_id, {_TS} AS ts FROM ad_requests WHERE consumer_id IS NOT NULL
@@ -139,14 +139,14 @@ WITH kept AS (
 )
 """
 
-# Reference SQL: category mix of reduced requests.
+# Equivalent SQL: category mix of reduced requests.
 CATEGORY_MIX_PER_CONSUMER_SQL = _REDUCED + """
 SELECT consumer_id, iab_category, requests,
        requests / sum(requests) OVER (PARTITION BY consumer_id) AS share
 FROM mix
 """
 
-# Reference SQL: top category of reduced requests.
+# Equivalent SQL: top category of reduced requests.
 TOP_CATEGORY_PER_CONSUMER_SQL = _REDUCED + """
 SELECT consumer_id, iab_category, requests, total FROM (
   SELECT consumer_id, iab_category, requests, sum(requests) OVER (PARTITION BY consumer_id) AS total,
@@ -155,7 +155,7 @@ SELECT consumer_id, iab_category, requests, total FROM (
 ) WHERE k = 1
 """
 
-# Reference SQL: mean at-home position.
+# Equivalent SQL: mean at-home position.
 HOME_LOCATION_PER_CONSUMER_SQL = """
 SELECT consumer_id, count(*) AS home_rows, avg(latitude) AS home_lat, avg(longitude) AS home_lon
 FROM ad_requests
@@ -164,7 +164,7 @@ WHERE consumer_id IS NOT NULL AND at_home_or_away = 1 AND latitude IS NOT NULL
 GROUP BY consumer_id
 """
 
-# Reference SQL: settled gender and birth year.
+# Equivalent SQL: settled gender and birth year.
 CONSUMER_PROFILE_SNAPSHOT_SQL = """
 WITH base AS (
   SELECT consumer_id, upper(trim(gender)) AS g,
@@ -183,7 +183,7 @@ SELECT p.consumer_id, CASE WHEN m > f THEN 'M' WHEN f > m THEN 'F' END AS gender
 FROM per p LEFT JOIN years y ON y.consumer_id = p.consumer_id AND y.k = 1
 """
 
-# Reference SQL: ids written in several spellings.
+# Equivalent SQL: ids written in several spellings.
 CONSUMER_ID_VARIANTS_SQL = """
 SELECT lower(trim(consumer_id)) AS norm_id, count(DISTINCT consumer_id) AS variants, count(*) AS rows
 FROM ad_requests WHERE consumer_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT consumer_id) >= 2

@@ -151,7 +151,7 @@ def pending_days_job(spark: SparkSession, root: str, start_day: str = START_DAY)
     )
 
 
-# Reference SQL: pending days from the given completion table.
+# Equivalent SQL: pending days from the given completion table.
 PENDING_DAYS_SQL = """
 WITH r AS (SELECT log_day, count(*) AS request_rows FROM ad_requests WHERE log_day >= DATE '2026-03-02' GROUP BY 1),
 m AS (SELECT log_day, count(*) AS metadata_rows FROM request_metadata WHERE log_day >= DATE '2026-03-02' GROUP BY 1)

@@ -58,7 +58,7 @@ def zone_offset_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 _TS = duckdb_epoch_seconds("request_time")
 
-# Reference SQL: daily quality counts.
+# Equivalent SQL: daily quality counts.
 REQUEST_VALIDATION_REPORT_SQL = f"""
 SELECT log_day, count(*) AS rows,
        count(*) FILTER (WHERE consumer_id IS NULL) AS null_consumer,
@@ -70,10 +70,10 @@ SELECT log_day, count(*) AS rows,
 FROM ad_requests GROUP BY log_day
 """
 
-# Reference SQL: distinct request rows.
+# Equivalent SQL: distinct request rows.
 DEDUPE_REQUESTS_SQL = f"SELECT {', '.join(REQUEST_CORE_COLUMNS)} FROM (SELECT DISTINCT * FROM ad_requests)"
 
-# Reference SQL: request ids on several rows.
+# Equivalent SQL: request ids on several rows.
 DUPLICATE_REQUEST_IDS_SQL = """
 WITH d AS (
   SELECT DISTINCT * FROM ad_requests WHERE request_id IS NOT NULL
@@ -86,7 +86,7 @@ WITH d AS (
 SELECT i.request_id, i.rows, d.distinct_rows, d.log_days FROM per_id i JOIN per_distinct d USING (request_id)
 """
 
-# Reference SQL: late deliveries.
+# Equivalent SQL: late deliveries.
 LATE_REQUESTS_SQL = f"""
 SELECT request_id, consumer_id, log_day, ts AS time_stamp,
        CAST(log_day - utc_day AS INTEGER) AS days_late
@@ -95,7 +95,7 @@ FROM (SELECT *, DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS utc_da
 WHERE ts IS NOT NULL AND log_day > utc_day
 """
 
-# Reference SQL: unmatched requests per day.
+# Equivalent SQL: unmatched requests per day.
 UNMATCHED_REQUESTS_SQL = """
 SELECT log_day, count(request_id) AS requests,
        count(*) FILTER (WHERE request_id IS NOT NULL AND request_id NOT IN
@@ -104,19 +104,19 @@ SELECT log_day, count(request_id) AS requests,
 FROM ad_requests GROUP BY log_day
 """
 
-# Reference SQL: metadata rows with an unknown request id.
+# Equivalent SQL: metadata rows with an unknown request id.
 ORPHAN_METADATA_SQL = """
 SELECT * FROM request_metadata m WHERE m.request_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ad_requests r WHERE r.request_id = m.request_id)
 """
 
-# Reference SQL: request ids with several metadata rows.
+# Equivalent SQL: request ids with several metadata rows.
 METADATA_MULTIPLICITY_SQL = """
 SELECT request_id, count(*) AS rows, count(DISTINCT iab_category) AS categories
 FROM request_metadata WHERE request_id IS NOT NULL GROUP BY request_id HAVING count(*) >= 2
 """
 
-# Reference SQL: zone and recorded offset disagree.
+# Equivalent SQL: zone and recorded offset disagree.
 ZONE_OFFSET_MISMATCH_SQL = f"""
 SELECT request_id, log_day, request_time, CAST(text_offset AS INTEGER) AS text_offset, timezone_offset
 FROM (SELECT *, {duckdb_zone_offset_minutes('request_time')} AS text_offset, {_TS} AS ts FROM ad_requests)

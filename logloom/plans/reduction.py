@@ -73,7 +73,7 @@ def reduce_requests_by_day_tables(spark: SparkSession, root: str, max_count: int
 
 _CARRIED_SQL = ", ".join(f"r.{c}" for c in CARRIED_COLUMNS)
 
-# Reference SQL of the whole-run reduction with the default limit of 10000.
+# Equivalent SQL of the whole-run reduction with the default limit of 10000.
 REDUCE_REQUESTS_SQL = f"""
 WITH kept AS (
   SELECT * FROM ad_requests WHERE request_source = 4 AND consumer_id_method = 150
@@ -87,7 +87,7 @@ SELECT {duckdb_epoch_seconds('r.request_time')} AS time_stamp, {_CARRIED_SQL}, m
 FROM remaining r LEFT JOIN request_metadata m ON r.request_id = m.request_id
 """
 
-# Reference SQL of the per-day reduction: limit and metadata join within each log day.
+# Equivalent SQL of the per-day reduction: limit and metadata join within each log day.
 REDUCE_REQUESTS_BY_DAY_SQL = f"""
 WITH kept AS (
   SELECT * FROM ad_requests WHERE request_source = 4 AND consumer_id_method = 150

@@ -84,46 +84,46 @@ def tokenize_lines_job(spark: SparkSession, root: str) -> DataFrame:
 _CORE = ", ".join(REQUEST_CORE_COLUMNS)
 _KEPT = "request_source = 4 AND consumer_id_method = 150"
 
-# Reference SQL: kept requests.
+# Equivalent SQL: kept requests.
 FILTER_REQUESTS_SQL = f"SELECT {_CORE} FROM ad_requests WHERE {_KEPT}"
 
-# Reference SQL: kept requests projected to the 14 reduction columns.
+# Equivalent SQL: kept requests projected to the 14 reduction columns.
 PROJECT_REQUESTS_SQL = (
     f"SELECT {duckdb_epoch_seconds('request_time')} AS time_stamp, {', '.join(CARRIED_COLUMNS)} "
     f"FROM ad_requests WHERE {_KEPT}"
 )
 
-# Reference SQL: epoch seconds of every request time.
+# Equivalent SQL: epoch seconds of every request time.
 REQUEST_EPOCH_SECONDS_SQL = (
     f"SELECT request_id, request_time, {duckdb_epoch_seconds('request_time')} AS time_stamp "
     "FROM ad_requests"
 )
 
-# Reference SQL: kept requests per consumer, the null consumer counting 0.
+# Equivalent SQL: kept requests per consumer, the null consumer counting 0.
 CONSUMER_REQUEST_COUNTS_SQL = (
     f"SELECT consumer_id, count(consumer_id) AS consumer_id_count FROM ad_requests WHERE {_KEPT} "
     "GROUP BY consumer_id"
 )
 
-# Reference SQL: consumers above the limit of 10000 kept requests.
+# Equivalent SQL: consumers above the limit of 10000 kept requests.
 HEAVY_CONSUMERS_SQL = f"SELECT * FROM ({CONSUMER_REQUEST_COUNTS_SQL}) WHERE consumer_id_count > 10000"
 
-# Reference SQL: kept requests of consumers within the limit, null consumers included.
+# Equivalent SQL: kept requests of consumers within the limit, null consumers included.
 DROP_HEAVY_CONSUMERS_SQL = (
     f"SELECT {_CORE} FROM ad_requests WHERE {_KEPT} AND (consumer_id IS NULL OR consumer_id NOT IN "
     f"(SELECT consumer_id FROM ({HEAVY_CONSUMERS_SQL})))"
 )
 
-# Reference SQL: every request joined to its metadata rows.
+# Equivalent SQL: every request joined to its metadata rows.
 ATTACH_METADATA_SQL = """
 SELECT r.request_id, r.consumer_id, r.log_day, m.iab_category
 FROM ad_requests r LEFT JOIN request_metadata m ON r.request_id = m.request_id
 """
 
-# Reference SQL: the rows of one delivery day.
+# Equivalent SQL: the rows of one delivery day.
 SELECT_DAY_SQL = f"SELECT {_CORE} FROM ad_requests WHERE log_day = DATE '{SELECT_DAY}'"
 
-# Reference SQL: tokens of every text line with their positions.
+# Equivalent SQL: tokens of every text line with their positions.
 TOKENIZE_LINES_SQL = """
 SELECT path, line_no, CAST(pos AS INTEGER) AS position, words[pos] AS word
 FROM (SELECT path, line_no, string_split(line, ' ') AS words FROM text_files),

@@ -56,13 +56,13 @@ def approx_serve_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_serve_time_quantiles(_requests(spark, root))
 
 
-# Reference SQL: daily reach per app.
+# Equivalent SQL: daily reach per app.
 APP_DAILY_REACH_SQL = """
 SELECT log_day, app_id, count(*) AS requests, count(DISTINCT consumer_id) AS consumers
 FROM ad_requests WHERE app_id IS NOT NULL GROUP BY log_day, app_id
 """
 
-# Reference SQL: the twenty busiest apps with their most frequent names.
+# Equivalent SQL: the twenty busiest apps with their most frequent names.
 TOP_APPS_BY_REQUESTS_SQL = """
 WITH counts AS (
   SELECT app_id, count(*) AS requests FROM ad_requests WHERE app_id IS NOT NULL GROUP BY app_id
@@ -78,14 +78,14 @@ FROM ranked r LEFT JOIN names n ON n.app_id = r.app_id AND n.k = 1
 WHERE r.rank <= 20
 """
 
-# Reference SQL: requests and consumers per OS and version.
+# Equivalent SQL: requests and consumers per OS and version.
 DEVICE_OS_BREAKDOWN_SQL = """
 SELECT lower(mobile_device_os) AS os, mobile_device_os_version AS os_version,
        count(*) AS requests, count(DISTINCT consumer_id) AS consumers
 FROM ad_requests GROUP BY 1, 2
 """
 
-# Reference SQL: requests and consumers per one-degree cell.
+# Equivalent SQL: requests and consumers per one-degree cell.
 GEO_CELL_COUNTS_SQL = """
 SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
        count(*) AS requests, count(DISTINCT consumer_id) AS consumers
@@ -94,7 +94,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND l
 GROUP BY 1, 2
 """
 
-# Reference SQL: volume by local hour.
+# Equivalent SQL: volume by local hour.
 HOURLY_LOCAL_VOLUME_SQL = f"""
 WITH t AS (
   SELECT {duckdb_epoch_seconds('request_time')} AS ts, timezone_offset, consumer_id FROM ad_requests
@@ -104,13 +104,13 @@ SELECT CAST(((ts + 60 * timezone_offset) // 3600) % 24 + 24 AS INTEGER) % 24 AS
 FROM t WHERE ts IS NOT NULL AND timezone_offset IS NOT NULL GROUP BY 1
 """
 
-# Reference SQL: rows per day and traffic-code combination.
+# Equivalent SQL: rows per day and traffic-code combination.
 SOURCE_METHOD_MIX_SQL = """
 SELECT log_day, request_source, consumer_id_method, count(*) AS rows
 FROM ad_requests GROUP BY 1, 2, 3
 """
 
-# Reference SQL: latency per app.
+# Equivalent SQL: latency per app.
 SERVE_TIME_STATS_BY_APP_SQL = """
 SELECT app_id, count(*) AS requests, avg(total_ad_serve_time) AS mean_ms,
        min(total_ad_serve_time) AS min_ms, max(total_ad_serve_time) AS max_ms,
@@ -118,7 +118,7 @@ SELECT app_id, count(*) AS requests, avg(total_ad_serve_time) AS mean_ms,
 FROM ad_requests WHERE app_id IS NOT NULL AND total_ad_serve_time IS NOT NULL GROUP BY app_id
 """
 
-# Reference SQL: bid floors per placement.
+# Equivalent SQL: bid floors per placement.
 BID_FLOOR_BY_PLACEMENT_SQL = """
 SELECT placement_id, count(*) AS requests, count(bid_price_floor) AS priced,
        avg(bid_price_floor) AS mean_floor, max(bid_price_floor) AS max_floor

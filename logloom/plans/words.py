@@ -130,10 +130,10 @@ def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 _WORDS = "unnest(string_split(line, ' ')) AS word"
 
-# Reference SQL: word counts of the text files.
+# Equivalent SQL: word counts of the text files.
 WORD_COUNT_FILES_SQL = f"SELECT word, count(*) AS count FROM (SELECT {_WORDS} FROM text_files) GROUP BY word"
 
-# Reference SQL: the hundred most frequent words.
+# Equivalent SQL: the hundred most frequent words.
 WORD_FREQUENCY_RANK_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT word, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, word) AS rank
@@ -141,7 +141,7 @@ SELECT CAST(rank AS INTEGER) AS rank, word, count FROM (
 ) WHERE rank <= 100
 """
 
-# Reference SQL: files and occurrences per word.
+# Equivalent SQL: files and occurrences per word.
 WORD_DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT path) AS files, count(*) AS count
 FROM (SELECT path, {_WORDS} FROM text_files) GROUP BY word
@@ -149,17 +149,17 @@ FROM (SELECT path, {_WORDS} FROM text_files) GROUP BY word
 
 _DOC_LINES = "SELECT lang, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM documents WHERE text IS NOT NULL"
 
-# Reference SQL: word counts per document language.
+# Equivalent SQL: word counts per document language.
 WORDS_BY_LANGUAGE_SQL = f"""
 SELECT lang, word, count(*) AS count FROM (SELECT lang, {_WORDS} FROM ({_DOC_LINES})) GROUP BY lang, word
 """
 
-# Reference SQL: word counts of the document corpus.
+# Equivalent SQL: word counts of the document corpus.
 WORD_COUNT_DOCUMENTS_SQL = f"""
 SELECT word, count(*) AS count FROM (SELECT {_WORDS} FROM ({_DOC_LINES})) GROUP BY word
 """
 
-# Reference SQL: token profile per file.
+# Equivalent SQL: token profile per file.
 FILE_TOKEN_PROFILE_SQL = f"""
 WITH t AS (SELECT path, {_WORDS} FROM text_files),
 l AS (SELECT path, count(*) AS lines FROM text_files GROUP BY path)
@@ -168,7 +168,7 @@ SELECT l.path, l.lines, count(*) AS tokens, count(*) FILTER (WHERE word = '') AS
 FROM t JOIN l USING (path) GROUP BY l.path, l.lines
 """
 
-# Reference SQL: word counts per topic folder.
+# Equivalent SQL: word counts per topic folder.
 WORD_COUNT_BY_TOPIC_SQL = f"""
 SELECT split_part(path, '/', 2) AS topic, word, count(*) AS count
 FROM (SELECT path, {_WORDS} FROM text_files) GROUP BY 1, 2

@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement, compared on real and odd tables."""
+"""Every report with a equivalent SQL statement, compared on real and odd tables."""
 
 import os
 
