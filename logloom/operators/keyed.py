@@ -7,7 +7,7 @@ from logloom.sources.tables import materialize
 
 # Largest heavy-key set that is broadcast to every task.  Beyond it the
 # exclusion is a shuffled anti join, with AQE splitting skewed partitions.
-BROADCAST_MAX_KEYS = 2_000_000
+BROADCAST_MAX_KEYS = 1_000_000
 
 
 def count_by_key(df: DataFrame, key: str, group=()) -> DataFrame:

@@ -49,13 +49,15 @@ def dedupe_requests(requests: DataFrame, columns=REQUEST_CORE_COLUMNS) -> DataFr
 def duplicate_request_ids(requests: DataFrame) -> DataFrame:
     """Request ids on two or more rows, with distinct-row and log-day counts.
 
-    Rows are shuffled once, by request id (null ids, which are never
-    reported, are left out first); both the per-row and the per-id
-    aggregation then run on that one partitioning.
+    Rows are first grouped by their full content, which collapses copies on
+    the map side, so even a huge group of identical copies never reaches a
+    task as raw rows.  The per-id counts then aggregate the distinct rows.
+    Null ids, which are never reported, are left out first.
     """
     cols = requests.columns
-    by_id = requests.where(F.col("request_id").isNotNull()).repartition("request_id")
-    distinct_rows = by_id.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = (
+        requests.where(F.col("request_id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    )
     return (
         distinct_rows.groupBy("request_id")
         .agg(
@@ -100,8 +102,12 @@ def unmatched_requests(requests: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def orphan_metadata(metadata: DataFrame, requests: DataFrame) -> DataFrame:
-    """Metadata rows with a non-null id that no request carries."""
-    ids = requests.select("request_id").where(F.col("request_id").isNotNull())
+    """Metadata rows with a non-null id that no request carries.
+
+    Request ids are deduplicated (combined on the map side) before the anti
+    join, so repeated deliveries of one id never pile up in one task.
+    """
+    ids = requests.select("request_id").where(F.col("request_id").isNotNull()).distinct()
     return metadata.where(F.col("request_id").isNotNull()).join(ids, "request_id", "left_anti").select(
         *metadata.columns
     )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logloom.plans import consumers, reduction, stages, words
+from logloom.plans import consumers, quality, reduction, stages, words
 from tests.conftest import data_root
 
 
@@ -65,3 +65,13 @@ def test_select_day_pushes_the_day(spark):
 def test_word_count_combines_before_shuffle(spark):
     plan = plan_of(words.word_count_files(spark, root()))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_per_consumer_sample_limits_before_shuffle(spark):
+    plan = plan_of(consumers.sample_requests_by_consumer(spark, root()))
+    assert "WindowGroupLimit" in plan
+
+
+def test_duplicate_ids_combine_copies_before_shuffle(spark):
+    plan = plan_of(quality.duplicate_request_ids(spark, root()))
+    assert "RepartitionByExpression" not in plan and plan.count("HashAggregate") >= 4
