@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from logloom.sources.sinks import output_location
+
 from logloom.plans.words import word_count_job
 from logloom.sources.sinks import write_parquet
 from logloom.sources.text import read_lines
@@ -31,3 +33,9 @@ def test_parquet_sink_save_modes(spark, workdir):
     assert spark.read.parquet(out).count() == 3
     write_parquet(spark.range(5), out, force=True)
     assert spark.read.parquet(out).count() == 5
+
+
+def test_s3_outputs_use_s3a():
+    assert output_location("s3://bucket/out/day") == "s3a://bucket/out/day"
+    assert output_location("s3a://bucket/x") == "s3a://bucket/x"
+    assert output_location("/local/s3://odd") == "/local/s3://odd"
