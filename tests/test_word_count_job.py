@@ -4,6 +4,7 @@ import pytest
 
 from logloom.sources.sinks import output_location
 
+from logloom import cli
 from logloom.plans.words import word_count_job
 from logloom.sources.sinks import write_parquet
 from logloom.sources.text import read_lines
@@ -39,3 +40,11 @@ def test_s3_outputs_use_s3a():
     assert output_location("s3://bucket/out/day") == "s3a://bucket/out/day"
     assert output_location("s3a://bucket/x") == "s3a://bucket/x"
     assert output_location("/local/s3://odd") == "/local/s3://odd"
+
+
+def test_cli_wordcount(spark, workdir):
+    src = os.path.join(workdir, "t.txt")
+    with open(src, "w") as fh:
+        fh.write("x y x\n")
+    cli.main(["wordcount", "-i", src, "-o", os.path.join(workdir, "wc")])
+    assert sorted(r.value for r in spark.read.text(os.path.join(workdir, "wc")).collect()) == ["('x', 2)", "('y', 1)"]
