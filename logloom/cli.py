@@ -1,8 +1,8 @@
 """Command-line entry points for ``spark-submit``.
 
-    spark-submit -m logloom.cli reduce -i REQUESTS -m METADATA -o OUTPUT [-f]
-    spark-submit -m logloom.cli wordcount -i INPUT -o OUTPUT
-    spark-submit -m logloom.cli catchup --requests R --metadata M --output O --completed C --start-day D
+    spark-submit --py-files logloom.zip logloom/cli.py reduce -i REQUESTS -m METADATA -o OUTPUT [-f]
+    spark-submit --py-files logloom.zip logloom/cli.py wordcount -i INPUT -o OUTPUT
+    spark-submit --py-files logloom.zip logloom/cli.py catchup --requests R --metadata M --output O --completed C --start-day D
 
 The session comes from the submitting environment; no cluster settings are
 fixed here.
