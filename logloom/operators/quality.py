@@ -138,3 +138,30 @@ def zone_offset_mismatch(requests: DataFrame) -> DataFrame:
         & F.col("timezone_offset").isNotNull()
         & (F.col("text_offset") != F.col("timezone_offset"))
     ).select("request_id", "log_day", "request_time", "text_offset", "timezone_offset")
+
+
+def metadata_day_alignment(metadata: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per metadata log day: rows matching a request of the same day, only of other days, or none.
+
+    The per-day reduction joins metadata only to requests of its own day, so
+    ``other_day`` rows are the categories that a day-by-day run loses and a
+    whole-run reduction keeps.  Each request id's delivery days are first
+    reduced to a small set (bounded by the calendar), so the join carries
+    one row per id.
+    """
+    days = (
+        requests.where(F.col("request_id").isNotNull())
+        .groupBy("request_id")
+        .agg(F.collect_set("log_day").alias("request_days"))
+    )
+    tagged = left_join_spread_nulls(metadata.select("log_day", "request_id"), days, "request_id")
+    has_id = F.col("request_id").isNotNull()
+    matched = F.col("request_days").isNotNull()
+    same = F.array_contains(F.col("request_days"), F.col("log_day"))
+    return tagged.groupBy("log_day").agg(
+        F.count(F.lit(1)).alias("metadata_rows"),
+        _flag(has_id & matched & same).alias("same_day"),
+        _flag(has_id & matched & ~same).alias("other_day"),
+        _flag(has_id & ~matched).alias("unmatched"),
+        _flag(~has_id).alias("null_ids"),
+    )

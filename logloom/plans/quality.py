@@ -56,6 +56,11 @@ def zone_offset_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return quality.zone_offset_mismatch(_requests(spark, root))
 
 
+def late_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata rows per day by whether their request arrived the same day, another day, or never."""
+    return quality.metadata_day_alignment(_metadata(spark, root), _requests(spark, root))
+
+
 _TS = duckdb_epoch_seconds("request_time")
 
 # Equivalent SQL: daily quality counts.
@@ -122,3 +127,20 @@ SELECT request_id, log_day, request_time, CAST(text_offset AS INTEGER) AS text_o
 FROM (SELECT *, {duckdb_zone_offset_minutes('request_time')} AS text_offset, {_TS} AS ts FROM ad_requests)
 WHERE ts IS NOT NULL AND timezone_offset IS NOT NULL AND text_offset <> timezone_offset
 """
+
+# Equivalent SQL: metadata rows by alignment with their requests' delivery days.
+LATE_METADATA_SQL = """
+WITH days AS (SELECT DISTINCT request_id, log_day FROM ad_requests WHERE request_id IS NOT NULL),
+tagged AS (
+  SELECT m.log_day, m.request_id,
+         EXISTS (SELECT 1 FROM days d WHERE d.request_id = m.request_id) AS matched,
+         EXISTS (SELECT 1 FROM days d WHERE d.request_id = m.request_id AND d.log_day = m.log_day) AS same
+  FROM request_metadata m
+)
+SELECT log_day, count(*) AS metadata_rows,
+       count(*) FILTER (WHERE request_id IS NOT NULL AND matched AND same) AS same_day,
+       count(*) FILTER (WHERE request_id IS NOT NULL AND matched AND NOT same) AS other_day,
+       count(*) FILTER (WHERE request_id IS NOT NULL AND NOT matched) AS unmatched,
+       count(*) FILTER (WHERE request_id IS NULL) AS null_ids
+FROM tagged GROUP BY log_day
+"""

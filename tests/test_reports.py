@@ -43,6 +43,7 @@ CASES = [
     (quality.orphan_metadata, quality.ORPHAN_METADATA_SQL),
     (quality.metadata_multiplicity, quality.METADATA_MULTIPLICITY_SQL),
     (quality.zone_offset_mismatch, quality.ZONE_OFFSET_MISMATCH_SQL),
+    (quality.late_metadata, quality.LATE_METADATA_SQL),
     (reduction.reduce_requests_tables, reduction.REDUCE_REQUESTS_SQL),
 ]
 
