@@ -160,3 +160,31 @@ def test_cluster_layout_one_file_per_consumer(spark, workdir):
             assert c not in seen, c
             seen[c] = p
     assert total == history.count()
+
+
+def test_quarantined_lines_leave_the_reduction(spark, workdir):
+    names = [n for n, _ in REQUEST_FIELDS]
+
+    def line(**kw):
+        return "|".join(str(kw.get(n, "")) for n in names)
+
+    base = dict(request_time="2024-01-01 00:00:00.000 +0000", request_source=4, consumer_id_method=150)
+    # Made-up log lines: a header, two clean requests, one with a bad number, one cut short.
+    rows = [
+        ("logs/requests/log_day=2024-01-01/p.psv", 1, "|".join(names)),
+        ("logs/requests/log_day=2024-01-01/p.psv", 2, line(consumer_id="c1", request_id="r1", **base)),
+        ("logs/requests/log_day=2024-01-01/p.psv", 3, line(consumer_id="c2", request_id="r2", **base)),
+        ("logs/requests/log_day=2024-01-01/p.psv", 4, line(consumer_id="c3", request_id="r3", **{**base, "dma": "12a"})),
+        ("logs/requests/log_day=2024-01-01/p.psv", 5, "2024-01-01 00:00:00.000 +0000|1|x"),
+        ("logs/requests_metadata/log_day=2024-01-01/m.psv", 1, "request_time|request_id|user_agent|bid_id|iab_category"),
+        ("logs/requests_metadata/log_day=2024-01-01/m.psv", 2, "|r1|||IAB7"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    out, bad = os.path.join(workdir, "out"), os.path.join(workdir, "bad")
+    files.reduce_request_lines(lines, out, bad, partitions=2)
+    assert sorted((r.request_id, r.iab_category) for r in spark.read.parquet(out).collect()) == [
+        ("r1", "IAB7"), ("r2", None)
+    ]
+    assert sorted((r.line_no, r.reason) for r in spark.read.parquet(bad).collect()) == [
+        (4, "bad_number"), (5, "field_count")
+    ]
