@@ -95,3 +95,24 @@ def test_stream_reduction_resumes_and_emits_each_day_once(spark, workdir):
     assert jobs.run_stream_reduction(spark, req(), meta(), work) == []
     got = spark.read.parquet(os.path.join(work, "reduced"))
     assert_same_rows(rows_of(got.select(*got.columns)), rows_of(reduction.reduce_requests_by_day_tables(spark, root).select(*got.columns)))
+
+
+def test_late_requests_update_their_minute(spark, workdir):
+    src = os.path.join(workdir, "req")
+    os.makedirs(src)
+
+    def drop(name, rows):
+        pq.write_table(pa.table({"request_time": [r[0] for r in rows], "consumer_id": [r[1] for r in rows]}),
+                       os.path.join(src, name))
+
+    # Made-up requests: the second file holds a request two days older than the first file's.
+    drop("a.parquet", [("2024-01-03 10:00:05.000 +0000", "c1"), ("2024-01-03 10:00:40.000 +0000", "c2")])
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+
+    def stream():
+        return spark.readStream.schema("request_time string, consumer_id string").parquet(src)
+
+    jobs.run_requests_per_minute(spark, stream(), out, ck)
+    drop("b.parquet", [("2024-01-01 09:59:59.000 +0000", "c1"), ("2024-01-03 10:00:59.000 +0000", "c1")])
+    state = sorted((str(r.window_start), r.requests, r.consumers) for r in jobs.run_requests_per_minute(spark, stream(), out, ck).collect())
+    assert [(n, c) for _, n, c in state] == [(1, 1), (3, 2)]
