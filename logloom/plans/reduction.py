@@ -9,6 +9,7 @@ null category.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.time import duckdb_epoch_seconds
 from logloom.operators.keyed import drop_heavy_keys
@@ -71,6 +72,16 @@ def reduce_requests_by_day_tables(spark: SparkSession, root: str, max_count: int
     )
 
 
+def category_daily_counts(reduced_by_day: DataFrame) -> DataFrame:
+    """Reduced rows per (log_day, iab_category); a null category is its own group."""
+    return reduced_by_day.groupBy("log_day", "iab_category").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def iab_category_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reduced requests per content category per day, as the daily reduced output carries them."""
+    return category_daily_counts(reduce_requests_by_day_tables(spark, root))
+
+
 _CARRIED_SQL = ", ".join(f"r.{c}" for c in CARRIED_COLUMNS)
 
 # Equivalent SQL of the whole-run reduction with the default limit of 10000.
@@ -102,3 +113,8 @@ SELECT {duckdb_epoch_seconds('r.request_time')} AS time_stamp, {_CARRIED_SQL}, m
 FROM remaining r LEFT JOIN request_metadata m
   ON r.request_id = m.request_id AND r.log_day = m.log_day
 """
+
+# Equivalent SQL: reduced rows per day and category.
+IAB_CATEGORY_DAILY_COUNTS_SQL = (
+    f"SELECT log_day, iab_category, count(*) AS requests FROM ({REDUCE_REQUESTS_BY_DAY_SQL}) GROUP BY 1, 2"
+)

@@ -45,6 +45,7 @@ CASES = [
     (quality.zone_offset_mismatch, quality.ZONE_OFFSET_MISMATCH_SQL),
     (quality.late_metadata, quality.LATE_METADATA_SQL),
     (reduction.reduce_requests_tables, reduction.REDUCE_REQUESTS_SQL),
+    (reduction.iab_category_daily_counts, reduction.IAB_CATEGORY_DAILY_COUNTS_SQL),
 ]
 
 
