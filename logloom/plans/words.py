@@ -9,7 +9,7 @@ piles raw tokens into one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.text import split_lines, split_text_words, split_words
+from logloom.functions.text import split_text_words, split_words
 from logloom.operators.layout import spread_narrow_input
 from logloom.operators.text import tokenize, word_count
 from logloom.sources.sinks import render_counts, write_counts
@@ -25,13 +25,6 @@ def _documents(spark, root):
     return spread_narrow_input(load_table(spark, root, "documents").select("lang", "text"))
 
 
-def document_lines(documents: DataFrame, keep=()) -> DataFrame:
-    """One row ``line`` per line of each document text; a null text gives no lines."""
-    return documents.where(F.col("text").isNotNull()).select(
-        *keep, F.explode(split_lines("text")).alias("line")
-    )
-
-
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> str:
     """Whole job: read text files, count words, write one Python-tuple line per word.
 

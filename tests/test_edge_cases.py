@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logloom.functions.text import python_tuple_text, split_lines, split_text_words, split_words
 from logloom.functions.time import epoch_seconds, zone_offset_minutes

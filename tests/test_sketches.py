@@ -2,7 +2,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from logloom.operators.sketches import heavy_hitters, minhash_signatures, similar_sets
 from logloom.plans import sketches, words
