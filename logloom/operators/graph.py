@@ -3,9 +3,12 @@
 Nodes (for example consumers) link through shared groups (for example
 household ids).  Labels flow node -> group -> node as minima, so no pairs
 of nodes are ever formed: the work per round is two grouped minima over the
-edge list, each combined on the map side.  After every round the labels are
-checkpointed to the shared folder, which cuts the lineage and lets a lost
-executor recompute only the last round.
+edge list, each combined on the map side.  Each round then jumps pointers
+(a node takes the label of its label), which halves the remaining distance
+along long chains, so a chain of length L settles in about log L rounds
+rather than L.  After every round the labels are checkpointed to the shared
+folder, which cuts the lineage and lets a lost executor recompute only the
+last round.
 """
 
 from pyspark.sql import DataFrame
@@ -28,12 +31,18 @@ def components(nodes: DataFrame, edges: DataFrame, node: str, group: str, max_ro
     for _ in range(max_rounds):
         by_group = links.join(labels, node).groupBy(group).agg(F.min("label").alias("group_label"))
         offered = links.join(by_group, group).groupBy(node).agg(F.min("group_label").alias("offer"))
-        updated = labels.join(offered, node, "left").select(
+        stepped = labels.join(offered, node, "left").select(
             node,
+            F.col("label").alias("before"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
         )
-        updated = materialize(updated)
+        parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = stepped.join(parents, F.col("label") == F.col("_parent"), "left").select(
+            node,
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+            F.col("before"),
+        )
+        updated = materialize(jumped.withColumn("moved", F.col("label") < F.col("before")).drop("before"))
         moved = updated.where(F.col("moved")).count()
         labels = updated.select(node, "label")
         if moved == 0:

@@ -44,6 +44,17 @@ def test_chain_components(spark):
     assert got == _union_find(list("abcdefg"), edges)
 
 
+def test_long_chain_settles(spark):
+    # Made-up chain of 300 ids, each sharing one household id with the next, numbered from the far end.
+    n = 300
+    ids = [f"n{n - i:04d}" for i in range(n)]
+    edges = [(ids[i], f"h{i}") for i in range(n - 1)] + [(ids[i + 1], f"h{i}") for i in range(n - 1)]
+    nodes = spark.createDataFrame([(x,) for x in ids], "n string")
+    e = spark.createDataFrame(edges, "n string, g string")
+    got = {r.n: (r.group_id, r.group_size) for r in component_sizes(components(nodes, e, "n", "g", max_rounds=20), "n").collect()}
+    assert got == {x: (min(ids), n) for x in ids}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_household_links_match_union_find(spark, scale):
     root = os.path.join(data_root(), scale)
