@@ -87,21 +87,38 @@ def land(stream: DataFrame, out: str, checkpoint: str, partition_by=("log_day",)
 
 
 def run_enrichment(
-    spark: SparkSession, requests: DataFrame, metadata: DataFrame, root: str
+    spark: SparkSession,
+    requests: DataFrame,
+    metadata: DataFrame,
+    root: str,
+    match_within_days: int | None = None,
 ) -> DataFrame:
     """Land the request stream and the joined matches; the final state is read from both.
 
     Each request row carries a unique row id from landing onwards.  A
     request row with matches contributes its matched rows; one with none
     (or a null id) contributes a single row with a null category.
+
+    Without ``match_within_days`` a metadata row of any day matches, so the
+    join keeps every row of both streams as state.  With it, both streams
+    get a watermark on their delivery day and a metadata row matches only
+    requests delivered at most that many days before or after it, which lets
+    Spark drop join state older than the bound.
     """
     tagged = requests.select("request_id", "consumer_id", "log_day").withColumn("_row", F.expr("uuid()"))
     land(tagged, f"{root}/requests", f"{root}/_ck_requests", partition_by=())
     landed = spark.readStream.schema(spark.read.parquet(f"{root}/requests").schema).parquet(f"{root}/requests")
     m = metadata.where(F.col("request_id").isNotNull()).select(
-        F.col("request_id").alias("meta_request_id"), "iab_category"
+        F.col("request_id").alias("meta_request_id"), "iab_category", F.col("log_day").alias("meta_day")
     )
-    matches = landed.join(m, F.col("request_id") == F.col("meta_request_id")).drop("meta_request_id")
+    condition = F.col("request_id") == F.col("meta_request_id")
+    if match_within_days is not None:
+        delay = f"{match_within_days} days"
+        landed = landed.withColumn("_req_time", F.col("log_day").cast("timestamp")).withWatermark("_req_time", delay)
+        m = m.withColumn("_meta_time", F.col("meta_day").cast("timestamp")).withWatermark("_meta_time", delay)
+        bound = F.expr(f"INTERVAL {match_within_days} DAYS")
+        condition = condition & F.col("_meta_time").between(F.col("_req_time") - bound, F.col("_req_time") + bound)
+    matches = landed.join(m, condition).select("request_id", "consumer_id", "log_day", "_row", "iab_category")
     land(matches, f"{root}/matches", f"{root}/_ck_matches", partition_by=())
     return enriched_state(spark, root)
 

@@ -116,3 +116,12 @@ def test_late_requests_update_their_minute(spark, workdir):
     drop("b.parquet", [("2024-01-01 09:59:59.000 +0000", "c1"), ("2024-01-03 10:00:59.000 +0000", "c1")])
     state = sorted((str(r.window_start), r.requests, r.consumers) for r in jobs.run_requests_per_minute(spark, stream(), out, ck).collect())
     assert [(n, c) for _, n, c in state] == [(1, 1), (3, 2)]
+
+
+def test_bounded_enrichment_matches_within_the_bound(spark, workdir):
+    root = os.path.join(data_root(), "odd")
+    got = jobs.run_enrichment(
+        spark, stream_table(spark, root, "ad_requests"), stream_table(spark, root, "request_metadata"),
+        os.path.join(workdir, "enrich"), match_within_days=30,
+    )
+    assert_same_rows(rows_of(got), rows_of(stages.attach_metadata_job(spark, root)))
