@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logloom.plans.reduction import consumer_layout, reduce_requests
+from logloom.plans.reduction import REDUCE_REQUESTS_BY_DAY_SQL, consumer_layout, reduce_requests
 from logloom.plans.stages import select_day
 from logloom.schemas import REDUCED_SCHEMA
 from logloom.sources.sinks import output_location, write_parquet
@@ -141,6 +141,40 @@ def read_reduced(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(DAY_REDUCED_SCHEMA).parquet(output_location(out_root))
 
 
+def output_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per log day of ``stored``: its rows, the fresh rows, and rows found on one side only.
+
+    Rows compare over all 16 columns as multisets (a row stored twice but
+    produced once counts once in ``only_stored``).  Both sides are shuffled
+    once by full row content; no side is collected.
+    """
+    days = stored.select("log_day").distinct()
+    fresh = fresh.join(days, "log_day", "left_semi").select(*stored.columns)
+
+    def per_day(df, name):
+        return df.groupBy("log_day").agg(F.count(F.lit(1)).alias(name))
+
+    return (
+        per_day(stored, "stored_rows")
+        .join(per_day(fresh, "fresh_rows"), "log_day", "left")
+        .join(per_day(stored.exceptAll(fresh), "only_stored"), "log_day", "left")
+        .join(per_day(fresh.exceptAll(stored), "only_fresh"), "log_day", "left")
+        .select(
+            "log_day",
+            "stored_rows",
+            *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("fresh_rows", "only_stored", "only_fresh")],
+        )
+    )
+
+
+def reduced_history_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stored day of reduced output is from a fresh per-day reduction of the logs."""
+    fresh = reduce_requests(
+        load_table(spark, root, "ad_requests"), load_table(spark, root, "request_metadata"), by_day=True
+    )
+    return output_drift(load_table(spark, root, "reduced_history"), fresh)
+
+
 def pending_days_job(spark: SparkSession, root: str, start_day: str = START_DAY) -> DataFrame:
     """The days the incremental job still has to reduce, with their input row counts."""
     return pending_days(
@@ -158,3 +192,17 @@ m AS (SELECT log_day, count(*) AS metadata_rows FROM request_metadata WHERE log_
 SELECT r.log_day, r.request_rows, m.metadata_rows FROM r JOIN m USING (log_day)
 WHERE r.log_day NOT IN (SELECT log_day FROM completed_days)
 """
+
+# Equivalent SQL: stored reduced days against a fresh per-day reduction.
+REDUCED_HISTORY_DRIFT_SQL = f"""
+WITH fresh AS (
+  SELECT * FROM ({REDUCE_REQUESTS_BY_DAY_SQL}) WHERE log_day IN (SELECT log_day FROM reduced_history)
+), only_stored AS (SELECT * FROM reduced_history EXCEPT ALL SELECT * FROM fresh),
+only_fresh AS (SELECT * FROM fresh EXCEPT ALL SELECT * FROM reduced_history)
+SELECT s.log_day, s.n AS stored_rows, coalesce(f.n, 0) AS fresh_rows, coalesce(a.n, 0) AS only_stored,
+       coalesce(b.n, 0) AS only_fresh
+FROM (SELECT log_day, count(*) AS n FROM reduced_history GROUP BY 1) s
+LEFT JOIN (SELECT log_day, count(*) AS n FROM fresh GROUP BY 1) f USING (log_day)
+LEFT JOIN (SELECT log_day, count(*) AS n FROM only_stored GROUP BY 1) a USING (log_day)
+LEFT JOIN (SELECT log_day, count(*) AS n FROM only_fresh GROUP BY 1) b USING (log_day)
+"""

@@ -66,3 +66,9 @@ def test_replace_day_leaves_other_days(spark, workdir):
     daily.replace_day(spark, out, requests, metadata, D2)
     daily.replace_day(spark, out, requests, metadata, D2)
     assert daily.read_reduced(spark, out).count() == 3
+
+
+def test_reduced_history_drift_matches_sql(spark):
+    for scale in ("sf0.01", "odd"):
+        root = os.path.join(data_root(), scale)
+        assert_matches_sql(daily.reduced_history_drift(spark, root), daily.REDUCED_HISTORY_DRIFT_SQL, root)
