@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import python_tuple_text, split_lines, split_text_words, split_words
 from logloom.functions.time import epoch_seconds, zone_offset_minutes
 from logloom.operators.keyed import count_by_key, drop_heavy_keys, heavy_keys
+from logloom.operators.layout import cached
 from logloom.operators.text import word_count
 from logloom.plans.reduction import reduce_requests
 from logloom.schemas import METADATA_SCHEMA, REQUEST_SCHEMA
@@ -189,3 +190,10 @@ def test_split_text_words_equals_lines_then_words(spark):
         for r in df.select(F.transform(split_lines("t"), lambda x: split_words(x))).collect()
     ]
     assert one == two
+
+
+def test_cached_releases_on_exit(spark):
+    df = spark.range(10)
+    with cached(df) as kept:
+        assert kept.is_cached and kept.count() == 10
+    assert not df.is_cached
