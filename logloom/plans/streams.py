@@ -22,7 +22,7 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
 def stream_requests_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Requests and consumers per event-time minute, late arrivals included."""
     work = scratch_path(spark, "stream-minutes")
-    return jobs.run_requests_per_minute(spark, stream_table(spark, root, "ad_requests"), f"{work}/out", f"{work}/_ck")
+    return jobs.run_requests_per_minute(spark, stream_table(spark, root, "ad_requests"), work)
 
 
 def stream_new_consumers(spark: SparkSession, root: str) -> DataFrame:

@@ -20,24 +20,35 @@ def word_count_stream(lines: DataFrame, col: str = "line") -> DataFrame:
     )
 
 
+def _minutes(requests: DataFrame, lateness: str) -> DataFrame:
+    timed = requests.select(
+        F.date_trunc("minute", F.timestamp_seconds(epoch_seconds("request_time"))).alias("window_start"),
+        "consumer_id",
+    ).where(F.col("window_start").isNotNull())
+    return timed.withWatermark("window_start", lateness)
+
+
 def requests_per_minute_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Requests and distinct consumers per UTC minute of the request time.
+    """Requests per UTC minute of the request time.
 
     The watermark keeps a minute open for ``lateness`` after the latest
     request time seen and then drops its state; rows within that delay
     still update their minute.
     """
-    timed = requests.select(
-        F.timestamp_seconds(epoch_seconds("request_time")).alias("event_time"), "consumer_id"
-    ).where(F.col("event_time").isNotNull())
+    return _minutes(requests, lateness).groupBy("window_start").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def minute_consumers_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each (minute, consumer) pair once, as it first appears.
+
+    Deduplication keeps one small state entry per pair (dropped once the
+    watermark passes the minute), so no minute ever gathers its consumers
+    into one state value, however busy the minute is.
+    """
     return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 minute"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.size(F.collect_set("consumer_id")).cast("long").alias("consumers"),
-        )
-        .select(F.col("window.start").alias("window_start"), "requests", "consumers")
+        _minutes(requests, lateness)
+        .where(F.col("consumer_id").isNotNull())
+        .dropDuplicates(["window_start", "consumer_id"])
     )
 
 
@@ -56,10 +67,24 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
     return latest_state(spark, out, ["word"], ["count"], "word string, count bigint")
 
 
-def run_requests_per_minute(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_update_query(requests_per_minute_stream(requests), out, checkpoint)
-    return latest_state(
-        spark, out, ["window_start"], ["requests", "consumers"], "window_start timestamp, requests bigint, consumers bigint"
+def run_requests_per_minute(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """Per-minute requests (changelog) and distinct consumers (landed pairs), as a final state.
+
+    ``requests`` is consumed by two queries, so pass a stream that can be
+    read twice (a file source can).
+    """
+    run_update_query(requests_per_minute_stream(requests), f"{root}/requests", f"{root}/_ck_requests")
+    land(minute_consumers_stream(requests), f"{root}/consumers", f"{root}/_ck_consumers", partition_by=())
+    counts = latest_state(spark, f"{root}/requests", ["window_start"], ["requests"], "window_start timestamp, requests bigint")
+    try:
+        pairs = spark.read.parquet(f"{root}/consumers")
+        consumers = pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("consumers"))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        consumers = spark.createDataFrame([], "window_start timestamp, consumers bigint")
+    return counts.join(consumers, "window_start", "left").select(
+        "window_start", "requests", F.coalesce(F.col("consumers"), F.lit(0).cast("long")).alias("consumers")
     )
 
 

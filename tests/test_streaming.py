@@ -107,14 +107,14 @@ def test_late_requests_update_their_minute(spark, workdir):
 
     # Made-up requests: the second file holds a request two days older than the first file's.
     drop("a.parquet", [("2024-01-03 10:00:05.000 +0000", "c1"), ("2024-01-03 10:00:40.000 +0000", "c2")])
-    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    work = os.path.join(workdir, "minutes")
 
     def stream():
         return spark.readStream.schema("request_time string, consumer_id string").parquet(src)
 
-    jobs.run_requests_per_minute(spark, stream(), out, ck)
+    jobs.run_requests_per_minute(spark, stream(), work)
     drop("b.parquet", [("2024-01-01 09:59:59.000 +0000", "c1"), ("2024-01-03 10:00:59.000 +0000", "c1")])
-    state = sorted((str(r.window_start), r.requests, r.consumers) for r in jobs.run_requests_per_minute(spark, stream(), out, ck).collect())
+    state = sorted((str(r.window_start), r.requests, r.consumers) for r in jobs.run_requests_per_minute(spark, stream(), work).collect())
     assert [(n, c) for _, n, c in state] == [(1, 1), (3, 2)]
 
 
