@@ -56,6 +56,11 @@ def device_os_breakdown(requests: DataFrame) -> DataFrame:
     )
 
 
+def _cell(col: str) -> "F.Column":
+    """Whole-degree cell of a coordinate; null for NaN or values beyond the integer range."""
+    return F.when(~F.isnan(col), F.floor(col).try_cast("int"))
+
+
 def geo_cell_counts(requests: DataFrame) -> DataFrame:
     """Requests and consumers per one-degree cell; missing and 0/0 positions are left out."""
     located = requests.where(
@@ -65,8 +70,8 @@ def geo_cell_counts(requests: DataFrame) -> DataFrame:
     )
     return (
         located.select(
-            F.floor("latitude").cast("int").alias("cell_lat"),
-            F.floor("longitude").cast("int").alias("cell_lon"),
+            _cell("latitude").alias("cell_lat"),
+            _cell("longitude").alias("cell_lon"),
             "consumer_id",
         )
         .groupBy("cell_lat", "cell_lon")
