@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logloom import cli
 from logloom.plans import files
 from logloom.schemas import METADATA_FIELDS, REQUEST_CORE_COLUMNS, REQUEST_FIELDS
 from logloom.sources.delimited import parse_delimited_lines, read_delimited
@@ -188,3 +189,28 @@ def test_quarantined_lines_leave_the_reduction(spark, workdir):
     assert sorted((r.line_no, r.reason) for r in spark.read.parquet(bad).collect()) == [
         (4, "bad_number"), (5, "field_count")
     ]
+
+
+def test_cli_reduce(spark, workdir):
+    req_dir = os.path.join(workdir, "requests", "log_day=2024-01-01")
+    meta_dir = os.path.join(workdir, "meta", "log_day=2024-01-01")
+    os.makedirs(req_dir)
+    os.makedirs(meta_dir)
+    names = [n for n, _ in REQUEST_FIELDS]
+    # Made-up requests: two kept rows of one consumer and one row of another traffic class.
+    rows = [
+        dict(request_time="2024-01-01 00:00:01.000 +0000", consumer_id="c1", request_id="r1", request_source=4, consumer_id_method=150),
+        dict(request_time="2024-01-01 00:00:02.000 +0000", consumer_id="c1", request_id="r2", request_source=4, consumer_id_method=150),
+        dict(request_time="2024-01-01 00:00:03.000 +0000", consumer_id="c2", request_id="r3", request_source=2, consumer_id_method=150),
+    ]
+    with open(os.path.join(req_dir, "part-0.psv"), "w") as fh:
+        fh.write("|".join(names) + "\n" + "\n".join("|".join(str(r.get(n, "")) for n in names) for r in rows) + "\n")
+    with open(os.path.join(meta_dir, "part-0.psv"), "w") as fh:
+        fh.write("request_time|request_id|user_agent|bid_id|iab_category\n|r2|||IAB3\n")
+    out = os.path.join(workdir, "out")
+    args = ["reduce", "-i", os.path.join(workdir, "requests"), "-m", os.path.join(workdir, "meta"), "-o", out, "--partitions", "2"]
+    cli.main(args)
+    got = sorted((r.time_stamp, r.request_id, r.iab_category or "") for r in spark.read.parquet(out).collect())
+    assert got == [(1704067201, "r1", ""), (1704067202, "r2", "IAB3")]
+    cli.main(args + ["-f", "--max-count", "1"])
+    assert spark.read.parquet(out).count() == 0
