@@ -11,16 +11,18 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The cluster's shared folder for intermediate tables, as the session names it.
 
+    That is ``spark.checkpoint.dir``, or failing it the SQL warehouse folder.
     Jobs cut long lineages and stage intermediate tables there, so that a lost
     executor never loses data that only lived on its local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_logloom_scratch"
     return root.rstrip("/")
 
 
@@ -35,11 +37,15 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into shared storage and cut its lineage.
 
-    Without a checkpoint folder the frame is returned as it is and is
-    recomputed from its sources when used again.
+    With a checkpoint folder this is a reliable checkpoint; otherwise the
+    rows are written as a Parquet table under :func:`checkpoint_root` and
+    read back.
     """
-    if has_checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
-    return df
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
