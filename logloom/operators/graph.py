@@ -24,7 +24,7 @@ def components(nodes: DataFrame, edges: DataFrame, node: str, group: str, max_ro
 
     ``nodes`` holds one column ``node``; ``edges`` holds ``(node, group)``.
     Nodes without edges are components of one.  Rounds stop once no label
-    changes (each round is one small count on the driver).
+    changes (each round ends with one small count on the Spark driver).
     """
     links = edges.select(node, group).distinct()
     labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)))
