@@ -3,8 +3,8 @@
 Nodes (for example consumers) link through shared groups (for example
 household ids).  Labels flow node -> group -> node as minima, so no pairs
 of nodes are ever formed: the work per round is two grouped minima over the
-edge list, each combined on the map side.  Each round then jumps pointers
-(a node takes the label of its label), which halves the remaining distance
+edge list, each combined on the map side.  From the third round on, each
+round also jumps pointers (a node takes the label of its label), which halves the remaining distance
 along long chains, so a chain of length L settles in about log L rounds
 rather than L.  After every round the labels are checkpointed to the shared
 folder, which cuts the lineage and lets a lost executor recompute only the
@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from logloom.sources.tables import materialize
 
 MAX_ROUNDS = 100
+# Rounds before pointer jumping starts; short chains settle without it.
+PLAIN_ROUNDS = 2
 
 
-def components(nodes: DataFrame, edges: DataFrame, node: str, group: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(
+    nodes: DataFrame,
+    edges: DataFrame,
+    node: str,
+    group: str,
+    max_rounds: int = MAX_ROUNDS,
+    plain_rounds: int = PLAIN_ROUNDS,
+) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the node's component.
 
     ``nodes`` holds one column ``node``; ``edges`` holds ``(node, group)``.
@@ -28,7 +37,7 @@ def components(nodes: DataFrame, edges: DataFrame, node: str, group: str, max_ro
     """
     links = edges.select(node, group).distinct()
     labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         by_group = links.join(labels, node).groupBy(group).agg(F.min("label").alias("group_label"))
         offered = links.join(by_group, group).groupBy(node).agg(F.min("group_label").alias("offer"))
         stepped = labels.join(offered, node, "left").select(
@@ -36,12 +45,14 @@ def components(nodes: DataFrame, edges: DataFrame, node: str, group: str, max_ro
             F.col("label").alias("before"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
-        parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
-        jumped = stepped.join(parents, F.col("label") == F.col("_parent"), "left").select(
-            node,
-            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
-            F.col("before"),
-        )
+        jumped = stepped
+        if round_no >= plain_rounds:
+            parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
+            jumped = stepped.join(parents, F.col("label") == F.col("_parent"), "left").select(
+                node,
+                F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+                F.col("before"),
+            )
         updated = materialize(jumped.withColumn("moved", F.col("label") < F.col("before")).drop("before"))
         moved = updated.where(F.col("moved")).count()
         labels = updated.select(node, "label")
