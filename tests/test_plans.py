@@ -75,3 +75,12 @@ def test_per_consumer_sample_limits_before_shuffle(spark):
 def test_duplicate_ids_combine_copies_before_shuffle(spark):
     plan = plan_of(quality.duplicate_request_ids(spark, root()))
     assert "RepartitionByExpression" not in plan and plan.count("HashAggregate") >= 4
+
+
+def test_select_day_reads_one_partition(spark, workdir):
+    requests = spark.read.parquet(os.path.join(root(), "ad_requests.parquet"))
+    requests.write.partitionBy("log_day").parquet(os.path.join(workdir, "requests"))
+    day = stages.select_day(spark.read.parquet(os.path.join(workdir, "requests")), "2026-03-09")
+    plan = plan_of(day)
+    assert "PartitionFilters: [isnotnull(log_day" in plan and "2026-03-09" in plan
+    assert day.count() == requests.where("log_day = DATE'2026-03-09'").count()
