@@ -72,3 +72,14 @@ def test_reduced_history_drift_matches_sql(spark):
     for scale in ("sf0.01", "odd"):
         root = os.path.join(data_root(), scale)
         assert_matches_sql(daily.reduced_history_drift(spark, root), daily.REDUCED_HISTORY_DRIFT_SQL, root)
+
+
+def test_days_without_metadata_wait_unless_allowed(spark, workdir):
+    requests = _requests(spark, [(D1, "a", "r1"), (D2, "b", "r2")])
+    metadata = _metadata(spark, [(D1, "r1", "IAB1")])
+    out, completion = os.path.join(workdir, "out"), os.path.join(workdir, "completion")
+    assert [str(d) for d in daily.reduce_pending(spark, requests, metadata, out, completion, start_day=D1)] == [D1]
+    done = daily.reduce_pending(spark, requests, metadata, out, completion, start_day=D1, require_metadata=False)
+    assert [str(d) for d in done] == [D2]
+    got = sorted((str(r.log_day), r.request_id, r.iab_category) for r in daily.read_reduced(spark, out).collect())
+    assert got == [(D1, "r1", "IAB1"), (D2, "r2", None)]
