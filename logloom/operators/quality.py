@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.time import epoch_seconds, zone_offset_minutes
 from logloom.operators.joins import left_join_spread_nulls
+from logloom.operators.keyed import BROADCAST_MAX_KEYS
+from logloom.sources.tables import materialize
 from logloom.schemas import REQUEST_CORE_COLUMNS
 
 
@@ -41,9 +43,33 @@ def validation_report(requests: DataFrame, source: int = 4, id_method: int = 150
     )
 
 
-def dedupe_requests(requests: DataFrame, columns=REQUEST_CORE_COLUMNS) -> DataFrame:
-    """One row per distinct request row over all columns (nulls equal), then ``columns``."""
-    return requests.dropDuplicates().select(*columns)
+def dedupe_requests(
+    requests: DataFrame, columns=REQUEST_CORE_COLUMNS, broadcast_max_keys: int = BROADCAST_MAX_KEYS
+) -> DataFrame:
+    """One row per distinct request row over all columns (nulls equal), then ``columns``.
+
+    Exact copies share their request id, so only rows whose id repeats (or
+    is null) can be copies.  The repeated ids are found with an id-only
+    count, combined on the map side, and materialised so their number is
+    known.  When they fit ``broadcast_max_keys``, rows with a unique id pass
+    straight through without a shuffle and only the others are
+    deduplicated; otherwise every row goes through the full deduplication.
+    Either way copies collapse on the map side first, so a huge group of
+    copies never reaches one task as raw rows.
+    """
+    repeated = materialize(
+        requests.where(F.col("request_id").isNotNull())
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("request_id", F.lit(True).alias("_repeated"))
+    )
+    if repeated.count() > broadcast_max_keys:
+        return requests.dropDuplicates().select(*columns)
+    tagged = requests.join(F.broadcast(repeated), "request_id", "left")
+    unique = tagged.where(F.col("request_id").isNotNull() & F.col("_repeated").isNull()).select(*requests.columns)
+    maybe_copies = tagged.where(F.col("request_id").isNull() | F.col("_repeated")).select(*requests.columns)
+    return unique.select(*columns).unionByName(maybe_copies.dropDuplicates().select(*columns))
 
 
 def duplicate_request_ids(requests: DataFrame) -> DataFrame:
