@@ -57,13 +57,7 @@ def dedupe_requests(
     Either way copies collapse on the map side first, so a huge group of
     copies never reaches one task as raw rows.
     """
-    repeated = materialize(
-        requests.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("request_id", F.lit(True).alias("_repeated"))
-    )
+    repeated = repeated_request_ids(requests)
     if repeated.count() > broadcast_max_keys:
         return requests.dropDuplicates().select(*columns)
     tagged = requests.join(F.broadcast(repeated), "request_id", "left")
@@ -72,18 +66,33 @@ def dedupe_requests(
     return unique.select(*columns).unionByName(maybe_copies.dropDuplicates().select(*columns))
 
 
-def duplicate_request_ids(requests: DataFrame) -> DataFrame:
+def repeated_request_ids(requests: DataFrame) -> DataFrame:
+    """Request ids on two or more rows, from an id-only count, materialised so their number is known."""
+    return materialize(
+        requests.where(F.col("request_id").isNotNull())
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("request_id", F.lit(True).alias("_repeated"))
+    )
+
+
+def duplicate_request_ids(requests: DataFrame, broadcast_max_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Request ids on two or more rows, with distinct-row and log-day counts.
 
-    Rows are first grouped by their full content, which collapses copies on
-    the map side, so even a huge group of identical copies never reaches a
-    task as raw rows.  The per-id counts then aggregate the distinct rows.
-    Null ids, which are never reported, are left out first.
+    Only rows of repeated ids can matter, so they are picked out first with
+    a broadcast semi join when the repeated ids fit ``broadcast_max_keys``
+    (otherwise with a shuffled one).  Those rows are then grouped by their
+    full content, which collapses copies on the map side, so even a huge
+    group of identical copies never reaches a task as raw rows; the per-id
+    counts aggregate the distinct rows.
     """
     cols = requests.columns
-    distinct_rows = (
-        requests.where(F.col("request_id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    )
+    repeated = repeated_request_ids(requests).select("request_id")
+    if repeated.count() <= broadcast_max_keys:
+        repeated = F.broadcast(repeated)
+    rows = requests.join(repeated, "request_id", "left_semi").select(*cols)
+    distinct_rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("request_id")
         .agg(
@@ -91,7 +100,6 @@ def duplicate_request_ids(requests: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct("log_day").alias("log_days"),
         )
-        .where(F.col("rows") >= 2)
         .select("request_id", F.col("rows").cast("long"), "distinct_rows", "log_days")
     )
 

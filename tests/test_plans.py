@@ -75,6 +75,7 @@ def test_per_consumer_sample_limits_before_shuffle(spark):
 def test_duplicate_ids_combine_copies_before_shuffle(spark):
     plan = plan_of(quality.duplicate_request_ids(spark, root()))
     assert "RepartitionByExpression" not in plan and plan.count("HashAggregate") >= 4
+    assert "LeftSemi" in plan
 
 
 def test_select_day_reads_one_partition(spark, workdir):
