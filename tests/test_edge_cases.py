@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import python_tuple_text, split_lines, split_text_words, split_words
 from logloom.functions.time import epoch_seconds, zone_offset_minutes
 from logloom.operators.keyed import count_by_key, drop_heavy_keys, heavy_keys
-from logloom.operators.layout import cached
+from logloom.operators.layout import cached, spread_narrow_input
 from logloom.operators.text import word_count
 from logloom.plans.reduction import reduce_requests
 from logloom.schemas import METADATA_SCHEMA, REQUEST_SCHEMA
@@ -197,3 +197,11 @@ def test_cached_releases_on_exit(spark):
     with cached(df) as kept:
         assert kept.is_cached and kept.count() == 10
     assert not df.is_cached
+
+
+def test_spread_narrow_input_only_when_worth_it(spark):
+    narrow = spark.range(1000).coalesce(1)
+    assert spread_narrow_input(narrow, min_partitions=4, min_bytes=0).rdd.getNumPartitions() == 4
+    assert spread_narrow_input(narrow, min_partitions=4, min_bytes=1 << 40).rdd.getNumPartitions() == 1
+    wide = spark.range(1000).repartition(6)
+    assert spread_narrow_input(wide, min_partitions=4, min_bytes=0).rdd.getNumPartitions() == 6
