@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from logloom.sources.tables import materialize
 
-MAX_ROUNDS = 100
 # Rounds before pointer jumping starts; short chains settle without it.
 PLAIN_ROUNDS = 2
 
@@ -26,7 +25,6 @@ def components(
     edges: DataFrame,
     node: str,
     group: str,
-    max_rounds: int = MAX_ROUNDS,
     plain_rounds: int = PLAIN_ROUNDS,
 ) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the node's component.
@@ -34,10 +32,12 @@ def components(
     ``nodes`` holds one column ``node``; ``edges`` holds ``(node, group)``.
     Nodes without edges are components of one.  Rounds stop once no label
     changes (each round ends with one small count on the Spark driver).
+    ``edges`` are computed once, however many rounds follow.
     """
-    links = edges.select(node, group).distinct()
+    links = materialize(edges.select(node, group).distinct())
     labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)))
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         by_group = links.join(labels, node).groupBy(group).agg(F.min("label").alias("group_label"))
         offered = links.join(by_group, group).groupBy(node).agg(F.min("group_label").alias("offer"))
         stepped = labels.join(offered, node, "left").select(
@@ -58,7 +58,7 @@ def components(
         labels = updated.select(node, "label")
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        round_no += 1
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:
