@@ -216,7 +216,7 @@ def _cut(whole_characters: bool):
     return F.arrow_udf(cut, "struct<kept: binary, n_spans: long>")
 
 
-def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, whole_characters: bool = False) -> DataFrame:
     """Every ``row`` of ``documents`` with what is ``kept`` of its text (UTF-8) and ``n_spans``, the stretches removed.
 
     Every byte in a passage of ``length`` bytes that also starts elsewhere goes,
@@ -227,7 +227,7 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, whole_char
     row = F.struct(*[documents[c] for c in documents.columns])
     rows = documents.select(row.alias("row"), F.xxhash64(documents["doc_id"], documents["text"]).alias("ref"))
     text = F.coalesce("row.text", F.lit(""))
-    spans = repeated_spans(rows.select("ref", text.alias("text")), length).withColumnRenamed("ref", "_ref")
+    spans = repeated_spans(rows.select("ref", text.alias("text")), length, anchor).withColumnRenamed("ref", "_ref")
     cuts = rows.join(spans, F.col("ref") == F.col("_ref"), "left").select("row", _cut(whole_characters)(text, "spans").alias("cut"))
     return cuts.select("row", "cut.kept", "cut.n_spans")
 
