@@ -84,13 +84,9 @@ class ToxicityModel:
 
 
 def _matrix(lists: list[np.ndarray], kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every feature of ``lists`` that is among ``kept``."""
+    """Row and column of every feature in ``lists``, all of which are among ``kept``."""
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    numbers = np.concatenate([np.zeros(0, np.int64), *lists])
-    at = np.searchsorted(kept, numbers)
-    there = at < len(kept)
-    there[there] = kept[at[there]] == numbers[there]
-    return rows[there], at[there]
+    return rows, np.searchsorted(kept, np.concatenate([np.zeros(0, np.int32), *lists]))
 
 
 def train(
@@ -102,20 +98,24 @@ def train(
     """
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-4, 1 - 1e-4))
     bias = float(np.log(share / (1 - share)))
-    numbers, columns = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]), return_inverse=True)
-    if not len(numbers) or toxic.min() == toxic.max():
+    seen, hits = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
+    for own, label in zip(texts, toxic):
+        seen[own] += 1
+        hits[own] += label
+    if not seen.any() or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
-    rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    seen = np.bincount(columns, minlength=len(numbers)).astype(float)
-    hits = np.bincount(columns, toxic[rows], minlength=len(numbers))
-    expected = seen * share
-    chi_square = (hits - expected) ** 2 / (expected * (1 - share) * np.maximum(1 - seen / len(texts), 1e-9))
-    kept = numbers[(chi_square > 2 * np.log(len(numbers))) & (seen > 2)]
-
-    rows, columns = _matrix(texts, kept)
+    limit = 2 * np.log(np.count_nonzero(seen))
+    often = np.flatnonzero(seen > 2)
+    expected = seen[often] * share
+    chi_square = (hits[often] - expected) ** 2 / (expected * (1 - share) * np.maximum(1 - seen[often] / len(texts), 1e-9))
+    kept = often[chi_square > limit]
+    weighted = np.zeros(BUCKETS, bool)
+    weighted[kept] = True
+
+    rows, columns = _matrix([x[weighted[x]] for x in texts], kept)
     named = [i for i, twin in enumerate(twins) if twin is not None]
-    own_rows, own_columns = _matrix([texts[i] for i in named], kept)
-    twin_rows, twin_columns = _matrix([twins[i] for i in named], kept)
+    own_rows, own_columns = _matrix([texts[i][weighted[texts[i]]] for i in named], kept)
+    twin_rows, twin_columns = _matrix([twins[i][weighted[twins[i]]] for i in named], kept)
     n, m = len(texts), len(kept)
 
     def gradient(w: np.ndarray, b: float) -> tuple[np.ndarray, float]:
@@ -185,9 +185,9 @@ def fit(
         .toArrow()
         .sort_by([("id", "ascending"), ("toxic", "ascending"), ("own", "ascending")])
     )
-    unpack = lambda x: None if x is None else np.frombuffer(x, np.int32).astype(np.int64)
+    unpack = lambda x: None if x is None else np.frombuffer(x.as_buffer(), np.int32)
     return train(
-        [unpack(x) for x in rows["own"].to_pylist()], [unpack(x) for x in rows["twin"].to_pylist()], rows["toxic"].to_numpy().astype(float), fairness
+        [unpack(x) for x in rows["own"]], [unpack(x if x.is_valid else None) for x in rows["twin"]], rows["toxic"].to_numpy().astype(float), fairness
     )
 
 
