@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # space, then one of the zone spellings listed above.
 REQUEST_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\.\d{3} "
-    r"(Z|UTC|GMT|GMT[+-]\d{2}:\d{2}|[+-]\d{2}:\d{2}|[+-]\d{4})$"
+    r"(Z|UTC|GMT|GMT[+-]\d{2}:\d{2}|[+-]\d{2}:\d{2}|[+-]\d{4})\z"
 )
 _OFFSET_PATTERN = r"([+-])(\d{2}):?(\d{2})$"
 

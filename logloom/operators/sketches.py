@@ -86,7 +86,7 @@ def minhash_signatures(
 ) -> DataFrame:
     """``(set_col, sig)``: a MinHash signature of ``hashes`` independent hash minima per set.
 
-    Each member is hashed once; position ``i`` of the signature is the
+    Repeated pairs are dropped first.  Each member is hashed once; position ``i`` of the signature is the
     minimum over members of a second hash keyed by ``i``.  Positions are
     computed ``chunk`` at a time (each row is repeated once per chunk), so
     every aggregation stays narrow enough for whole-stage code generation.
@@ -97,7 +97,7 @@ def minhash_signatures(
     """
     chunks = hashes // chunk
     base = F.xxhash64(F.lit(seed), F.col(member))
-    rows = pairs.select(
+    rows = pairs.select(set_col, member).distinct().select(
         set_col, base.alias("_h"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk")
     )
     mins = rows.groupBy(set_col, "_chunk").agg(

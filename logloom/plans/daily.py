@@ -18,7 +18,7 @@ from logloom.plans.reduction import REDUCE_REQUESTS_BY_DAY_SQL, consumer_layout,
 from logloom.plans.stages import select_day
 from logloom.schemas import REDUCED_SCHEMA
 from logloom.sources.sinks import output_location, write_parquet
-from logloom.sources.tables import load_table
+from logloom.sources.tables import load_table, materialize
 
 START_DAY = "2026-03-02"
 REPLACE_DAY = "2026-03-06"
@@ -75,17 +75,20 @@ def replace_day(
     """Rebuild one day's folder of the reduced output from fresh inputs.
 
     Only ``root/log_day=<day>`` is rewritten; other days' files are not
-    touched.  With no fresh rows the day's folder is left empty.
+    touched.  With no fresh rows the day's folder is left empty.  Each
+    consumer's rows lie in one file, sorted by time.  The new rows are
+    computed in full before the old ones go, so a failed computation leaves
+    the day as it was.
     """
-    rows = reduce_day(requests, metadata, day, max_count).drop("log_day")
+    rows = materialize(reduce_day(requests, metadata, day, max_count).drop("log_day"))
     target = day_location(root, day)
-    write_parquet(consumer_layout(rows, partitions) if partitions else rows, target, force=True)
+    write_parquet(consumer_layout(rows, partitions), target, force=True)
     return target
 
 
 def record_complete(spark: SparkSession, completion_path: str, day) -> None:
     """Append ``day`` to the completion table; done only after the day's write succeeded."""
-    stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    stamp = datetime.datetime.now(datetime.timezone.utc)
     row = [(datetime.date.fromisoformat(str(day)), stamp)]
     spark.createDataFrame(row, COMPLETION_SCHEMA).write.mode("append").parquet(
         output_location(completion_path)

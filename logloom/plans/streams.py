@@ -43,6 +43,6 @@ def stream_reduce_requests(spark: SparkSession, root: str) -> DataFrame:
     """Day-by-day reduction of the arriving requests, every completed day emitted once."""
     work = scratch_path(spark, "stream-reduce")
     jobs.run_stream_reduction(
-        spark, stream_table(spark, root, "ad_requests"), stream_table(spark, root, "request_metadata"), work
+        spark, stream_table(spark, root, "ad_requests"), stream_table(spark, root, "request_metadata"), work, close_all=True
     )
     return read_reduced(spark, f"{work}/reduced")

@@ -103,8 +103,8 @@ def file_token_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_of(path) -> "F.Column":
-    """The path segment after the first '/', e.g. ``corpus/<topic>/doc.txt``."""
-    return F.split(F.col(path), "/", -1)[1]
+    """The path segment after the first '/', e.g. ``corpus/<topic>/doc.txt``; null without one."""
+    return F.get(F.split(F.col(path), "/", -1), 1)
 
 
 def word_count_by_topic(spark: SparkSession, root: str) -> DataFrame:

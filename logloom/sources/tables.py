@@ -13,16 +13,12 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables, as the session names it.
 
-    That is ``spark.checkpoint.dir``, or failing it the SQL warehouse folder.
-    Jobs cut long lineages and stage intermediate tables there, so that a lost
+    That is ``spark.checkpoint.dir``; without one this is an error.  Jobs cut long lineages and stage intermediate tables there, so that a lost
     executor never loses data that only lived on its local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = f"{warehouse.rstrip('/')}/_logloom_scratch"
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 
@@ -31,21 +27,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/logloom-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and cut its lineage.
-
-    With a checkpoint folder this is a reliable checkpoint; otherwise the
-    rows are written as a Parquet table under :func:`checkpoint_root` and
-    read back.
-    """
+    """Compute ``df`` once into shared storage and cut its lineage."""
     spark = df.sparkSession
-    if has_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = scratch_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

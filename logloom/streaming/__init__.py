@@ -1,9 +1,8 @@
 """Structured Streaming jobs over arriving request logs and text lines.
 
-Stateful results are written as an idempotent changelog: every micro-batch
-writes the rows it updated under its own batch folder, so a batch replayed
-after a failure overwrites its own output and never doubles it.  The final
-state of a key is its row from the latest batch.  Progress (source offsets
-and operator state) lives in each query's checkpoint location, so a stopped
-job resumes exactly where it left off.
+Counts and first sightings keep no operator state.  Every micro-batch writes a
+summary of its own rows under its own folder, so a batch replayed after a
+failure replaces its summary, and readers merge all summaries.  The order in
+which files arrive makes no difference.  Progress lives in each query's
+checkpoint location, so a stopped job resumes where it left off.
 """

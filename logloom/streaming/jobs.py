@@ -1,59 +1,31 @@
 """Streaming versions of the word count, traffic counts, first sightings, enrichment and reduction."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import split_words
 from logloom.functions.time import epoch_seconds
+from logloom.operators.requests import filter_requests
 from logloom.plans import daily
 from logloom.sources.sinks import output_location
-from logloom.streaming.sources import latest_state, run_update_query
+from logloom.streaming.sources import is_missing, read_partials, run_partials
 
-# Requests may arrive up to this late and still count in their minute.
-LATENESS = "3 days"
 
+def word_counts(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Word counts of some lines: tokens split at single spaces, empty pieces kept."""
+    return lines.select(F.explode(split_words(col)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-def word_count_stream(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Running word counts: tokens split at single spaces, empty pieces kept."""
-    return lines.select(F.explode(split_words(col)).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-
-
-def _minutes(requests: DataFrame, lateness: str) -> DataFrame:
-    timed = requests.select(
-        F.date_trunc("minute", F.timestamp_seconds(epoch_seconds("request_time"))).alias("window_start"),
-        "consumer_id",
-    ).where(F.col("window_start").isNotNull())
-    return timed.withWatermark("window_start", lateness)
-
-
-def requests_per_minute_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Requests per UTC minute of the request time.
-
-    The watermark keeps a minute open for ``lateness`` after the latest
-    request time seen and then drops its state; rows within that delay
-    still update their minute.
-    """
-    return _minutes(requests, lateness).groupBy("window_start").agg(F.count(F.lit(1)).alias("requests"))
-
-
-def minute_consumers_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each (minute, consumer) pair once, as it first appears.
 
-    Deduplication keeps one small state entry per pair (dropped once the
-    watermark passes the minute), so no minute ever gathers its consumers
-    into one state value, however busy the minute is.
-    """
-    return (
-        _minutes(requests, lateness)
-        .where(F.col("consumer_id").isNotNull())
-        .dropDuplicates(["window_start", "consumer_id"])
-    )
+def minute_requests(requests: DataFrame) -> DataFrame:
+    """Requests per UTC minute of the request time and consumer; rows without a valid time are left out."""
+    minute = F.date_trunc("minute", F.timestamp_seconds(epoch_seconds("request_time")))
+    timed = requests.select(minute.alias("window_start"), "consumer_id").where(F.col("window_start").isNotNull())
+    return timed.groupBy("window_start", "consumer_id").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def first_sightings_stream(requests: DataFrame) -> DataFrame:
-    """Per consumer: the first delivery day and the first request time seen so far."""
+def first_sightings(requests: DataFrame) -> DataFrame:
+    """Per consumer: the first delivery day and the first request time."""
     return (
         requests.where(F.col("consumer_id").isNotNull())
         .select("consumer_id", "log_day", epoch_seconds("request_time").alias("time_stamp"))
@@ -63,37 +35,23 @@ def first_sightings_stream(requests: DataFrame) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_update_query(word_count_stream(lines), out, checkpoint)
-    return latest_state(spark, out, ["word"], ["count"], "word string, count bigint")
+    run_partials(lines, word_counts, out, checkpoint)
+    parts = read_partials(spark, out, "word string, count bigint")
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def run_requests_per_minute(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
-    """Per-minute requests (changelog) and distinct consumers (landed pairs), as a final state.
-
-    ``requests`` is consumed by two queries, so pass a stream that can be
-    read twice (a file source can).
-    """
-    run_update_query(requests_per_minute_stream(requests), f"{root}/requests", f"{root}/_ck_requests")
-    land(minute_consumers_stream(requests), f"{root}/consumers", f"{root}/_ck_consumers", partition_by=())
-    counts = latest_state(spark, f"{root}/requests", ["window_start"], ["requests"], "window_start timestamp, requests bigint")
-    try:
-        pairs = spark.read.parquet(f"{root}/consumers")
-        consumers = pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("consumers"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        consumers = spark.createDataFrame([], "window_start timestamp, consumers bigint")
-    return counts.join(consumers, "window_start", "left").select(
-        "window_start", "requests", F.coalesce(F.col("consumers"), F.lit(0).cast("long")).alias("consumers")
-    )
+    """Requests and distinct consumers per minute of all input so far, in whatever order it arrived."""
+    run_partials(requests, minute_requests, f"{root}/minutes", f"{root}/_ck_minutes")
+    parts = read_partials(spark, f"{root}/minutes", "window_start timestamp, consumer_id string, requests bigint")
+    pairs = parts.groupBy("window_start", "consumer_id").agg(F.sum("requests").alias("requests"))
+    return pairs.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.count("consumer_id").alias("consumers"))
 
 
 def run_first_sightings(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_update_query(first_sightings_stream(requests), out, checkpoint)
-    return latest_state(
-        spark, out, ["consumer_id"], ["first_log_day", "first_seen"],
-        "consumer_id string, first_log_day date, first_seen bigint",
-    )
+    run_partials(requests, first_sightings, out, checkpoint)
+    parts = read_partials(spark, out, "consumer_id string, first_log_day date, first_seen bigint")
+    return parts.groupBy("consumer_id").agg(F.min("first_log_day").alias("first_log_day"), F.min("first_seen").alias("first_seen"))
 
 
 def land(stream: DataFrame, out: str, checkpoint: str, partition_by=("log_day",), available_now: bool = True):
@@ -152,7 +110,9 @@ def enriched_state(spark: SparkSession, root: str) -> DataFrame:
     req = spark.read.parquet(f"{root}/requests")
     try:
         matched = spark.read.parquet(f"{root}/matches")
-    except Exception:
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
         matched = spark.createDataFrame([], "request_id string, consumer_id string, log_day date, _row string, iab_category string")
     unmatched = req.join(matched.select("_row").distinct(), "_row", "left_anti").withColumn(
         "iab_category", F.lit(None).cast("string")
@@ -166,29 +126,41 @@ def run_stream_reduction(
     requests: DataFrame,
     metadata: DataFrame,
     root: str,
-    close_all: bool = True,
+    close_all: bool = False,
     close_after_days: int = 3,
     max_count: int = 10000,
 ):
     """Land both streams by day, then reduce and emit every day whose input is complete.
 
     A day is complete once a day ``close_after_days`` later has arrived in
-    both streams, or, with ``close_all``, when the run has consumed all
-    available input.  Emission goes through the daily completion table, so
+    both streams.  A caller who knows that all input has arrived sets
+    ``close_all`` to close every day.  Rows that arrive for a closed day are
+    not reduced; :func:`rows_after_close` returns them.  Emission goes through the daily completion table, so
     a day is written once, a restart redoes only an unrecorded day, and no
     row is emitted twice.  Returns the days emitted by this call.
     """
-    land(requests, f"{root}/landed/requests", f"{root}/_ck/requests")
+    land(filter_requests(requests), f"{root}/landed/requests", f"{root}/_ck/requests")
     land(metadata, f"{root}/landed/metadata", f"{root}/_ck/metadata")
     req = spark.read.parquet(f"{root}/landed/requests")
     meta = spark.read.parquet(f"{root}/landed/metadata")
     if not close_all:
-        horizon = min(
-            req.agg(F.max("log_day")).first()[0], meta.agg(F.max("log_day")).first()[0]
-        )
+        latest = [x.agg(F.max("log_day")).first()[0] for x in (req, meta)]
+        if None in latest:
+            return []
+        horizon = min(latest)
         cutoff = F.date_sub(F.lit(horizon), close_after_days)
         req = req.where(F.col("log_day") <= cutoff)
     return daily.reduce_pending(
         spark, req, meta, f"{root}/reduced", f"{root}/completed", start_day="0001-01-01",
-        max_count=max_count, require_metadata=not close_all,
+        max_count=max_count, require_metadata=False,
     )
+
+
+def rows_after_close(spark: SparkSession, root: str) -> DataFrame:
+    """Landed requests that arrived after their day was reduced, with ``completed_at`` of that day.
+
+    :func:`logloom.plans.daily.replace_day` rebuilds such a day.
+    """
+    landed = spark.read.parquet(f"{root}/landed/requests").select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+    closed = daily.read_completion(spark, f"{root}/completed").groupBy("log_day").agg(F.max("completed_at").alias("completed_at"))
+    return landed.join(closed, "log_day").where(F.col("landed_at") > F.col("completed_at")).drop("landed_at")

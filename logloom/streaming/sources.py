@@ -1,7 +1,9 @@
-"""Streaming readers and the changelog sink."""
+"""Streaming readers and per-batch summaries."""
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH = "_batch"
 
@@ -15,38 +17,30 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(root)
 
 
-def changelog_writer(out_path: str):
-    """A ``foreachBatch`` function writing each batch's rows to ``out_path/_batch=<id>``."""
+def run_partials(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str) -> None:
+    """Write ``summarise(batch)`` of every micro-batch to its own folder ``out_path/_batch=<id>``.
+
+    No state is kept between batches, so neither late rows nor long runs
+    matter, and a repeated batch replaces its own folder.  Returns when all
+    available input is summarised.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH}={batch_id}")
+        summarise(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH}={batch_id}")
 
-    return write
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def run_update_query(
-    stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
-):
-    """Run an update-mode stateful query into a changelog; with ``available_now`` wait for it."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def latest_state(spark: SparkSession, out_path: str, keys, values, schema=None) -> DataFrame:
-    """The final state: for every key, its values from the latest batch that updated it."""
+def read_partials(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """The summaries of all batches so far, to be merged by the reader."""
     try:
-        log = spark.read.parquet(out_path)
-    except Exception as err:
-        if schema is not None and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
+        return spark.read.schema(schema).parquet(out_path)
+    except AnalysisException as err:
+        if is_missing(err):
             return spark.createDataFrame([], schema)
         raise
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])

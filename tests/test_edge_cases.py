@@ -205,3 +205,13 @@ def test_spread_narrow_input_only_when_worth_it(spark):
     assert spread_narrow_input(narrow, min_partitions=4, min_bytes=1 << 40).rdd.getNumPartitions() == 1
     wide = spark.range(1000).repartition(6)
     assert spread_narrow_input(wide, min_partitions=4, min_bytes=0).rdd.getNumPartitions() == 6
+
+
+def test_text_after_a_valid_value_makes_it_null(spark):
+    from logloom.functions.time import epoch_seconds
+    from logloom.functions.values import strict_double, strict_int
+
+    rows = [("2024-01-01 12:00:00.000 +0530\n", "7\n", "1.5\r"), ("2024-01-01 12:00:00.000 +0530", "7", "1.5")]
+    frame = spark.createDataFrame(rows, "t string, i string, d string")
+    got = frame.select(epoch_seconds("t"), strict_int(frame.i), strict_double(frame.d)).collect()
+    assert [tuple(r) for r in got] == [(None, None, None), (1704090600, 7, 1.5)]

@@ -1,6 +1,7 @@
 import os
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -90,9 +91,10 @@ def test_stream_reduction_resumes_and_emits_each_day_once(spark, workdir):
     req = lambda: stream_table(spark, root, "ad_requests")
     meta = lambda: stream_table(spark, root, "request_metadata")
     first = jobs.run_stream_reduction(spark, req(), meta(), work, close_all=False)
-    second = jobs.run_stream_reduction(spark, req(), meta(), work)
+    second = jobs.run_stream_reduction(spark, req(), meta(), work, close_all=True)
     assert not set(first) & set(second)
-    assert jobs.run_stream_reduction(spark, req(), meta(), work) == []
+    assert jobs.run_stream_reduction(spark, req(), meta(), work, close_all=True) == []
+    assert jobs.rows_after_close(spark, work).count() == 0
     got = spark.read.parquet(os.path.join(work, "reduced"))
     assert_same_rows(rows_of(got.select(*got.columns)), rows_of(reduction.reduce_requests_by_day_tables(spark, root).select(*got.columns)))
 
@@ -125,3 +127,50 @@ def test_bounded_enrichment_matches_within_the_bound(spark, workdir):
         os.path.join(workdir, "enrich"), match_within_days=30,
     )
     assert_same_rows(rows_of(got), rows_of(stages.attach_metadata_job(spark, root)))
+
+
+def _split_days(spark, root, folder):
+    """One file of requests per delivery day, and the days."""
+    table = pq.read_table(f"{root}/ad_requests.parquet")
+    days = sorted(set(table["log_day"].to_pylist()) - {None})
+    return table, days, lambda day: pq.write_table(
+        table.filter(pa.compute.equal(table["log_day"], day)), os.path.join(folder, f"{day}.parquet")
+    )
+
+
+def test_minutes_do_not_depend_on_arrival_order(spark, workdir):
+    root = os.path.join(data_root(), "sf0.001")
+    src = os.path.join(workdir, "days")
+    os.makedirs(src)
+    _, days, drop = _split_days(spark, root, src)
+    schema = spark.read.parquet(f"{root}/ad_requests.parquet").schema
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    work = os.path.join(workdir, "minutes")
+    for batch in (days[7:], days[:7]):  # the newest days arrive first, and the job stops in between
+        for day in reversed(batch):
+            drop(day)
+        got = jobs.run_requests_per_minute(spark, stream(), work)
+    assert_same_rows(rows_of(got), rows_of(streams.stream_requests_per_minute(spark, root)))
+    total = spark.read.parquet(f"{root}/ad_requests.parquet").where(epoch_seconds("request_time").isNotNull()).count()
+    assert got.agg(F.sum("requests")).first()[0] == total
+
+
+def test_rows_after_a_day_closed_are_reported(spark, workdir):
+    root = os.path.join(data_root(), "sf0.01")
+    src = os.path.join(workdir, "days")
+    os.makedirs(src)
+    table, days, _ = _split_days(spark, root, src)
+    day = table.filter(pa.compute.equal(table["log_day"], days[0]))
+    schema = spark.read.parquet(f"{root}/ad_requests.parquet").schema
+    stream = lambda: spark.readStream.schema(schema).parquet(src)
+    meta = lambda: stream_table(spark, root, "request_metadata")
+    work = os.path.join(workdir, "reduce")
+    pq.write_table(day.slice(0, 100), os.path.join(src, "a.parquet"))
+    assert jobs.run_stream_reduction(spark, stream(), meta(), work) == []  # later days may still bring more
+    pq.write_table(day.slice(100, 100), os.path.join(src, "b.parquet"))
+    assert jobs.run_stream_reduction(spark, stream(), meta(), work, close_all=True) == [days[0]]
+    kept = lambda rows: sum(s == 4 and m == 150 for s, m in zip(rows["request_source"].to_pylist(), rows["consumer_id_method"].to_pylist()))
+    assert spark.read.parquet(f"{work}/reduced").select("request_id").distinct().count() > 0.9 * kept(day.slice(0, 200))
+    pq.write_table(day.slice(200), os.path.join(src, "c.parquet"))
+    assert jobs.run_stream_reduction(spark, stream(), meta(), work, close_all=True) == []
+    assert jobs.rows_after_close(spark, work).count() == kept(day.slice(200))
