@@ -87,10 +87,14 @@ def test_days_without_metadata_wait_unless_allowed(spark, workdir):
     assert got == [(D1, "r1", "IAB1"), (D2, "r2", None)]
 
 
+# A day that the stored tables cover.
+DAY = "2026-03-03"
+
+
 def test_each_consumer_lies_in_one_sorted_file(spark, workdir):
     root = os.path.join(data_root(), "sf0.01")
     requests, metadata = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("ad_requests", "request_metadata"))
-    target = daily.replace_day(spark, os.path.join(workdir, "out"), requests, metadata, D2, partitions=5)
+    target = daily.replace_day(spark, os.path.join(workdir, "out"), requests, metadata, DAY, partitions=5)
     files = [pq.read_table(os.path.join(target, f)) for f in os.listdir(target) if f.endswith(".parquet")]
     seen = [c for f in files for c in set(f["consumer_id"].to_pylist())]
     assert len(files) > 1 and len(seen) == len(set(seen))
@@ -103,9 +107,9 @@ def test_a_failed_rewrite_keeps_the_old_day(spark, workdir):
     root = os.path.join(data_root(), "odd")
     requests, metadata = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("ad_requests", "request_metadata"))
     out = os.path.join(workdir, "out")
-    target = daily.replace_day(spark, out, requests, metadata, D2)
+    target = daily.replace_day(spark, out, requests, metadata, DAY)
     before = spark.read.parquet(target).count()
     broken = requests.withColumn("request_id", F.raise_error(F.lit("made to fail")).cast("string"))
     with pytest.raises(Exception, match="made to fail"):
-        daily.replace_day(spark, out, broken, metadata, D2)
+        daily.replace_day(spark, out, broken, metadata, DAY)
     assert spark.read.parquet(target).count() == before > 0
