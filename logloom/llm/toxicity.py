@@ -11,6 +11,7 @@ clean texts do not add up noise.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,9 +41,8 @@ THRESHOLD = 0.3
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct feature numbers of every text and the row of each, in row order."""
-    found, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct feature numbers of every text and the row of each, in row order, a bounded run of texts at a time."""
     for first, data, offsets in bt.chunks(column):
         data = bt.ASCII_LOWER[data]
         starts, ends, rows = bt.word_spans(data, offsets, SEPARATORS)
@@ -53,9 +53,16 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             parts.append((bt.mix(prints.of(starts[long], starts[long] + size) + np.uint64(size)), rows[long]))
         keys = np.concatenate([r * BUCKETS + (p % np.uint64(BUCKETS)).astype(np.int64) for p, r in parts])
         keys = np.unique(keys)
-        found.append(keys % BUCKETS)
-        owners.append(keys // BUCKETS + first)
-    return np.concatenate(found), np.concatenate(owners)
+        yield keys % BUCKETS, keys // BUCKETS + first
+
+
+def feature_lists(column: pa.Array) -> list[np.ndarray]:
+    """The distinct feature numbers of each text."""
+    lists = [np.zeros(0, np.int32)] * len(column)
+    for numbers, rows in features(column):
+        for row, own in zip(np.unique(rows), np.split(numbers.astype(np.int32), np.flatnonzero(np.diff(rows)) + 1)):
+            lists[row] = own
+    return lists
 
 
 def swapped(text: str, groups: tuple[tuple[str, ...], ...]) -> str:
@@ -75,9 +82,8 @@ class ToxicityModel:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability that each text is toxic; null and empty texts get the bias alone."""
-        numbers, rows = features(column)
         logits = np.full(len(column), self.bias)
-        if len(self.numbers):
+        for numbers, rows in features(column) if len(self.numbers) else ():
             at = np.minimum(np.searchsorted(self.numbers, numbers), len(self.numbers) - 1)
             logits += np.bincount(rows, np.where(self.numbers[at] == numbers, self.weights[at], 0.0), minlength=len(column))
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
@@ -164,16 +170,12 @@ def fit(
             text = batch.column("text").fill_null("")
             twins = [swapped(x, groups) for x in text.to_pylist()]
             changed = [i for i, (a, b) in enumerate(zip(text.to_pylist(), twins)) if a.lower() != b.lower()]
-            lists = []
-            for column in (text, pa.array([twins[i] for i in changed], pa.string())):
-                numbers, rows = features(column)
-                lists.append(np.split(numbers, np.searchsorted(rows, np.arange(1, len(column)))) if len(column) else [])
             pairs: list[np.ndarray | None] = [None] * len(text)
-            for i, twin in zip(changed, lists[1]):
+            for i, twin in zip(changed, feature_lists(pa.array([twins[i] for i in changed], pa.string()))):
                 pairs[i] = twin
-            as_bytes = lambda x: None if x is None else x.astype(np.int32).tobytes()
+            as_bytes = lambda x: None if x is None else x.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_labelled"), batch.column("_toxic"), pa.array(map(as_bytes, lists[0]), pa.binary()), pa.array(map(as_bytes, pairs), pa.binary())],
+                [batch.column("_labelled"), batch.column("_toxic"), pa.array(map(as_bytes, feature_lists(text)), pa.binary()), pa.array(map(as_bytes, pairs), pa.binary())],
                 names=["id", "toxic", "own", "twin"],
             )
 
