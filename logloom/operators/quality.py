@@ -43,27 +43,17 @@ def validation_report(requests: DataFrame, source: int = 4, id_method: int = 150
     )
 
 
-def dedupe_requests(
-    requests: DataFrame, columns=REQUEST_CORE_COLUMNS, broadcast_max_keys: int = BROADCAST_MAX_KEYS
-) -> DataFrame:
+def dedupe_requests(requests: DataFrame, columns=REQUEST_CORE_COLUMNS) -> DataFrame:
     """One row per distinct request row over all columns (nulls equal), then ``columns``.
 
-    Exact copies share their request id, so only rows whose id repeats (or
-    is null) can be copies.  The repeated ids are found with an id-only
-    count, combined on the map side, and materialised so their number is
-    known.  When they fit ``broadcast_max_keys``, rows with a unique id pass
-    straight through without a shuffle and only the others are
-    deduplicated; otherwise every row goes through the full deduplication.
-    Either way copies collapse on the map side first, so a huge group of
+    A digest stands for the whole row, so the shuffle carries only that and
+    ``columns``.  Copies collapse on the map side first, so a huge group of
     copies never reaches one task as raw rows.
     """
-    repeated = repeated_request_ids(requests)
-    if repeated.count() > broadcast_max_keys:
-        return requests.dropDuplicates().select(*columns)
-    tagged = requests.join(F.broadcast(repeated), "request_id", "left")
-    unique = tagged.where(F.col("request_id").isNotNull() & F.col("_repeated").isNull()).select(*requests.columns)
-    maybe_copies = tagged.where(F.col("request_id").isNull() | F.col("_repeated")).select(*requests.columns)
-    return unique.select(*columns).unionByName(maybe_copies.dropDuplicates().select(*columns))
+    # Adding zero makes -0.0 equal to 0.0, as in any comparison.
+    whole = [(F.col(n) + F.lit(0.0)).alias(n) if t in ("double", "float") else F.col(n) for n, t in requests.dtypes]
+    text = F.to_json(F.struct(*whole), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return requests.select(F.sha2(text, 256).alias("_row"), *columns).dropDuplicates().select(*columns)
 
 
 def repeated_request_ids(requests: DataFrame) -> DataFrame:
