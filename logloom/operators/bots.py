@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.consumers import seconds_per_consumer
+from logloom.sources.tables import materialize
 
 BURST_PER_SECOND = 5
 MIN_GAPS_FOR_RHYTHM = 20
@@ -50,6 +51,7 @@ def flag_bots(profile: DataFrame) -> DataFrame:
     absolute deviation, both from approximate percentiles over all
     consumers, computed as one small aggregate).
     """
+    profile = materialize(profile)  # read by both medians and the result
     log_rate = F.log10(F.col("rate_per_hour"))
     median = profile.agg(F.percentile_approx(log_rate, 0.5, 10000)).first()[0] or 0.0
     mad = profile.agg(F.percentile_approx(F.abs(log_rate - F.lit(median)), 0.5, 10000)).first()[0] or 0.0

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.schemas import ZERO_CONSUMER_ID
+from logloom.sources.tables import materialize
 
 HASH_FEATURES = 1 << 16
 
@@ -106,6 +107,7 @@ def predict_gender(bags: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` holds ``(consumer_id, gender)``; rows with a null gender are
     the ones to predict.
     """
+    bags, labels = materialize(bags), materialize(labels)  # read by the fit and the scoring
     labelled = labels.where(F.col("gender").isNotNull())
     model = fit_classifier(bags, labelled, "consumer_id", "gender")
     unlabelled = bags.join(labels.where(F.col("gender").isNull()).select("consumer_id"), "consumer_id")
@@ -146,7 +148,7 @@ def predict_category(reduced: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(F.min("category").alias("category"))
     )
-    bags = request_bags(reduced)
+    bags, labelled = materialize(request_bags(reduced)), materialize(labelled)  # read by the fit and the scoring
     model = fit_classifier(bags, labelled, "request_id", "category")
     missing = bags.join(labelled.select("request_id"), "request_id", "left_anti")
     return model.classify(missing).select("request_id", F.col("predicted").alias("predicted_category"))
@@ -154,6 +156,7 @@ def predict_category(reduced: DataFrame) -> DataFrame:
 
 def predict_decade(bags: DataFrame, labels: DataFrame) -> DataFrame:
     """``(consumer_id, predicted_decade, confidence)`` for consumers without a birth year."""
+    bags, labels = materialize(bags), materialize(labels)  # read by the fit and the scoring
     labelled = labels.where(F.col("birth_year").isNotNull()).select(
         "consumer_id", (F.floor(F.col("birth_year") / 10) * 10).cast("string").alias("decade")
     )
