@@ -2,7 +2,7 @@
 
     spark-submit --py-files logloom.zip logloom/cli.py reduce -i REQUESTS -m METADATA -o OUTPUT [-f]
     spark-submit --py-files logloom.zip logloom/cli.py wordcount -i INPUT -o OUTPUT
-    spark-submit --py-files logloom.zip logloom/cli.py catchup --requests R --metadata M --output O --completed C --start-day D
+    spark-submit --py-files logloom.zip logloom/cli.py catchup --requests R --metadata M --output O --completed C --start-day D [--delimited]
 
 The session comes from the submitting environment; no cluster settings are
 fixed here.
@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from logloom.plans import daily, files, words
+from logloom.sources.delimited import read_metadata, read_requests
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -31,13 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("-i", "--input", required=True, help="text files or folder")
     count.add_argument("-o", "--output", required=True, help="output folder (must not exist)")
 
-    catchup = sub.add_parser("catchup", help="reduce every pending day of day-partitioned Parquet logs")
+    catchup = sub.add_parser("catchup", help="reduce every pending day of logs kept in log_day=... folders")
     catchup.add_argument("--requests", required=True)
     catchup.add_argument("--metadata", required=True)
     catchup.add_argument("--output", required=True, help="root of the per-day reduced output")
     catchup.add_argument("--completed", required=True, help="Parquet completion table")
     catchup.add_argument("--start-day", required=True)
     catchup.add_argument("--max-count", type=int, default=10000)
+    catchup.add_argument("--delimited", action="store_true", help="the logs are raw delimited files, not Parquet")
     return parser
 
 
@@ -52,8 +54,12 @@ def main(argv=None) -> None:
     elif args.job == "wordcount":
         words.word_count_job(spark, args.input, args.output)
     else:
+        if args.delimited:
+            requests, metadata = read_requests(spark, args.requests), read_metadata(spark, args.metadata)
+        else:
+            requests, metadata = spark.read.parquet(args.requests), spark.read.parquet(args.metadata)
         done = daily.reduce_pending(
-            spark, spark.read.parquet(args.requests), spark.read.parquet(args.metadata),
+            spark, requests, metadata,
             args.output, args.completed, args.start_day, args.max_count,
         )
         print("reduced days:", ", ".join(str(d) for d in done) or "none")

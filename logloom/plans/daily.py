@@ -17,11 +17,19 @@ from pyspark.sql import types as T
 from logloom.plans.reduction import REDUCE_REQUESTS_BY_DAY_SQL, consumer_layout, reduce_requests
 from logloom.plans.stages import select_day
 from logloom.schemas import REDUCED_SCHEMA
+from logloom.sources.delimited import (
+    METADATA_PREFIX,
+    REQUESTS_PREFIX,
+    day_from_path,
+    parse_metadata_lines,
+    parse_request_lines,
+)
 from logloom.sources.sinks import output_location, write_parquet
 from logloom.sources.tables import load_table, materialize
 
 START_DAY = "2026-03-02"
 REPLACE_DAY = "2026-03-06"
+MAX_DAY_FILES = 3000
 
 DAY_REDUCED_SCHEMA = T.StructType(REDUCED_SCHEMA.fields + [T.StructField("log_day", T.DateType(), True)])
 
@@ -124,6 +132,10 @@ def reduce_pending(
     by the calendar, so it is collected to drive the loop.
     """
     todo = pending_days(requests, metadata, read_completion(spark, completion_path), start_day, require_metadata)
+    return _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions)
+
+
+def _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions) -> list:
     days = sorted(r.log_day for r in todo.select("log_day").collect())
     for day in days:
         replace_day(spark, out_root, requests, metadata, day, max_count, partitions)
@@ -131,6 +143,40 @@ def reduce_pending(
     return days
 
 
+def pending_log_days(lines: DataFrame, completed: DataFrame, start_day: str = START_DAY) -> DataFrame:
+    """Days on or after ``start_day`` with files of both logs among ``lines`` and no completion record.
+
+    A file counts even when it holds nothing but its header line.
+    """
+    path = F.col("path")
+    log = F.when(path.startswith(REQUESTS_PREFIX), "requests").when(path.startswith(METADATA_PREFIX), "metadata")
+    found = lines.select(day_from_path(path).alias("log_day"), log.alias("log")).where(
+        F.col("log").isNotNull() & (F.col("log_day") >= F.lit(start_day).cast("date"))
+    )
+    both = found.groupBy("log_day").agg(F.countDistinct("log").alias("logs")).where(F.col("logs") == 2)
+    return both.join(completed.select("log_day").distinct(), "log_day", "left_anti").select("log_day")
+
+
+def reduce_pending_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_root: str,
+    completion_path: str,
+    start_day: str = START_DAY,
+    max_count: int = 10000,
+    partitions: int | None = None,
+) -> list:
+    """The same catch-up from archived lines of raw delimited logs (``path, line_no, line``).
+
+    Each day's output has at most ``MAX_DAY_FILES`` files unless
+    ``partitions`` says otherwise.
+    """
+    todo = pending_log_days(lines, read_completion(spark, completion_path), start_day)
+    files = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_DAY_FILES)
+    requests, metadata = parse_request_lines(lines), parse_metadata_lines(lines)
+    return _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, files)
+
+
 def read_days(spark: SparkSession, out_root: str, days) -> DataFrame:
     """The reduced rows of ``days`` under ``out_root``, with ``log_day``."""
     if not days:
@@ -148,25 +194,19 @@ def output_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per log day of ``stored``: its rows, the fresh rows, and rows found on one side only.
 
     Rows compare over all 16 columns as multisets (a row stored twice but
-    produced once counts once in ``only_stored``).  Both sides are shuffled
-    once by full row content; no side is collected.
+    produced once counts once in ``only_stored``).  Both sides meet in one
+    grouped count by full row content, combined before the shuffle.
     """
-    days = stored.select("log_day").distinct()
-    fresh = fresh.join(days, "log_day", "left_semi").select(*stored.columns)
-
-    def per_day(df, name):
-        return df.groupBy("log_day").agg(F.count(F.lit(1)).alias(name))
-
-    return (
-        per_day(stored, "stored_rows")
-        .join(per_day(fresh, "fresh_rows"), "log_day", "left")
-        .join(per_day(stored.exceptAll(fresh), "only_stored"), "log_day", "left")
-        .join(per_day(fresh.exceptAll(stored), "only_fresh"), "log_day", "left")
-        .select(
-            "log_day",
-            "stored_rows",
-            *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("fresh_rows", "only_stored", "only_fresh")],
-        )
+    columns = stored.columns
+    fresh = fresh.join(stored.select("log_day").distinct(), "log_day", "left_semi").select(*columns)
+    tagged = stored.withColumn("_stored", F.lit(1)).union(fresh.withColumn("_stored", F.lit(0)))
+    rows = tagged.groupBy(*columns).agg(F.sum("_stored").alias("_old"), F.sum(1 - F.col("_stored")).alias("_new"))
+    extra = F.col("_old") - F.col("_new")
+    return rows.groupBy("log_day").agg(
+        F.sum("_old").alias("stored_rows"),
+        F.sum("_new").alias("fresh_rows"),
+        F.sum(F.greatest(extra, F.lit(0))).alias("only_stored"),
+        F.sum(F.greatest(-extra, F.lit(0))).alias("only_fresh"),
     )
 
 

@@ -113,3 +113,38 @@ def test_a_failed_rewrite_keeps_the_old_day(spark, workdir):
     with pytest.raises(Exception, match="made to fail"):
         daily.replace_day(spark, out, broken, metadata, DAY)
     assert spark.read.parquet(target).count() == before > 0
+
+
+def test_catch_up_from_raw_lines(spark, workdir):
+    names = [f.name for f in REQUEST_SCHEMA.fields]
+    header = {"requests": "|".join(names), "requests_metadata": "request_time|request_id|user_agent|bid_id|iab_category"}
+
+    def file(log, day, *body):
+        return [(f"logs/{log}/log_day={day}/p.psv", i, line) for i, line in enumerate((header[log], *body), 1)]
+
+    def request(day, consumer, rid):
+        values = dict(request_time=f"{day} 10:00:00.000 +0000", consumer_id=consumer, request_id=rid, request_source=4, consumer_id_method=150)
+        return "|".join(str(values.get(n, "")) for n in names)
+
+    # Made-up logs: day 1 is done, day 2 has both logs, day 3 only a metadata header, day 4 no metadata file.
+    rows = file("requests", D1, request(D1, "a", "r1")) + file("requests_metadata", D1, "|r1|||IAB1")
+    rows += file("requests", D2, request(D2, "a", "r2")) + file("requests_metadata", D2, "|r2|||IAB2", "|r3|||IAB9")
+    rows += file("requests", D3, request(D3, "b", "r3")) + file("requests_metadata", D3)
+    rows += file("requests", D4, request(D4, "b", "r4"))
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    out, completion = os.path.join(workdir, "out"), os.path.join(workdir, "completion")
+    daily.record_complete(spark, completion, D1)
+    assert [str(d) for d in daily.reduce_pending_lines(spark, lines, out, completion, start_day=D1)] == [D2, D3]
+    got = sorted((str(r.log_day), r.request_id, r.iab_category) for r in daily.read_reduced(spark, out).collect())
+    assert got == [(D2, "r2", "IAB2"), (D3, "r3", None)]
+    assert daily.reduce_pending_lines(spark, lines, out, completion, start_day=D1) == []
+
+
+def test_drift_counts_rows_as_multisets(spark):
+    columns = "consumer_id string, log_day date"
+    day = datetime.date.fromisoformat
+    # Made-up rows: one of two stored copies is new, a null consumer matches, day 3 was never stored.
+    stored = spark.createDataFrame([("a", day(D1)), ("a", day(D1)), (None, day(D1)), ("b", day(D2))], columns)
+    fresh = spark.createDataFrame([("a", day(D1)), (None, day(D1)), ("c", day(D1)), ("d", day(D3))], columns)
+    got = sorted(tuple(r) for r in daily.output_drift(stored, fresh).collect())
+    assert got == [(day(D1), 3, 3, 1, 1), (day(D2), 1, 0, 1, 0)]
