@@ -240,21 +240,19 @@ def _link_group(percent: int):
     return run
 
 
-def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """For each row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
+def component_labels(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each row of ``documents`` (doc_id, text): doc_id, ref, n_shingles and label.
 
-    Two documents link when their distinct shingles of ``width`` words (A-Z
-    lower-cased, split at ASCII white space) have a Jaccard similarity of at
-    least ``percent``.  A text with fewer words is one shingle.  Texts without
-    words link with nothing.  component_id is the smallest doc_id that links
-    lead to; a null doc_id never names a component that has others.
+    ``ref`` is a fingerprint of doc_id and text, so rows that repeat an id with
+    another text stay apart.  Rows share a label when links join them; a text
+    without words has no shingles and a label without meaning.
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("ref"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("ref"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = rows.select("ref", "text")
     own = materialize(
-        documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("ref"), F.coalesce("text", F.lit("")).alias("text"))
-        .select(F.struct("doc_id", "ref").alias("ref"), "text")
+        rows.select(F.struct("doc_id", "ref").alias("ref"), "text")
         .mapInArrow(_describe(width), "ref struct<doc_id: long, ref: long>, set_id long, size long, counted long")
     )
     # Step 1: sets that have enough shingles in common with others.
@@ -283,10 +281,21 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: i
     grouped = alive.join(families, "set_id").join(weights, "label").select("set_id", "size", "shingles", F.col("label").alias("family"), F.when(F.col("blocks") > 1, F.col("label")).otherwise(shelf).alias("shelf"), F.explode(meets).alias("meet"))
     links = grouped.groupBy("shelf", "meet").applyInArrow(_link_group(percent), "set_id long, leader long")
     labels = components(alive.select("set_id"), links, "set_id", "leader")
+    return own.join(labels, "set_id", "left").select("ref.doc_id", "ref.ref", F.col("size").alias("n_shingles"), F.coalesce("label", "set_id").alias("label"))
 
-    labelled_rows = own.join(labels, "set_id", "left").select("ref.doc_id", F.col("size").alias("n_shingles"), F.coalesce("label", "set_id").alias("_label"))
-    smallest = labelled_rows.where("n_shingles > 0").groupBy("_label").agg(F.min("doc_id").alias("_smallest"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
-    return labelled_rows.join(smallest, "_label", "left").select(
+
+def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """For each row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
+
+    Two documents link when their distinct shingles of ``width`` words (A-Z
+    lower-cased, split at ASCII white space) have a Jaccard similarity of at
+    least ``percent``.  A text with fewer words is one shingle.  Texts without
+    words link with nothing.  component_id is the smallest doc_id that links
+    lead to; a null doc_id never names a component that has others.
+    """
+    rows = component_labels(documents, width, percent)
+    smallest = rows.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("_smallest"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
+    return rows.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("_smallest", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
@@ -297,11 +306,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """``documents`` without near duplicates: of each component the smallest doc_id stays, once.
+    """``documents`` without near duplicates: one row of each component stays.
 
-    Rows without a doc_id stay unless they repeat a text of another such row.
+    It is the one with the smallest doc_id; rows without a doc_id come last.
+    Different texts under one doc_id are different documents.  Texts without
+    words all stay, but each doc_id keeps only one of its equal rows.
     """
-    copies = near_duplicates(documents).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = documents.join(copies, documents["doc_id"] == F.col("_copy"), "left_anti")
-    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    return kept.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    linked = component_labels(documents, SHINGLE_WORDS, PERCENT).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "ref")).alias("first")
+    firsts = linked.groupBy("label").agg(first, F.count(F.lit(1)).alias("rows")).where("rows > 1").select("label", "first.ref")
+    copies = linked.join(firsts.withColumnRenamed("ref", "kept"), "label").where("ref != kept").select("ref").distinct()
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("ref"))
+    return rows.join(copies, "ref", "left_anti").dropDuplicates(["ref"]).select("row.*")

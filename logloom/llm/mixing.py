@@ -176,7 +176,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The rows of ``documents``, each as often as the mix takes it."""
-    copies = mix(documents).where(F.col("copies") > 0).select(F.col("ref").alias("_ref"), F.col("source").alias("_source"), "copies")
-    copies = copies.withColumnRenamed("copies", "_copies")
-    same = (F.xxhash64(documents["doc_id"], documents["text"]) == F.col("_ref")) & documents["source"].eqNullSafe(F.col("_source"))
-    return documents.join(copies, same).withColumn("_copy", F.explode(F.expr("array_repeat(0, _copies)"))).select(documents.columns)
+    copies = mix(documents).where(F.col("copies") > 0).select("ref", F.col("source").alias("mixed_source"), "copies")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("ref"), "source")
+    taken = rows.join(copies, "ref").where(F.col("source").eqNullSafe(F.col("mixed_source")))
+    return taken.select("row", F.explode(F.expr("array_repeat(0, copies)"))).select("row.*")

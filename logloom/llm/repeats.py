@@ -222,10 +222,9 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: in
     Every byte in a passage of ``length`` bytes that also starts elsewhere goes,
     in all its places; no copy is spared.  Null text counts as empty.  Rows with
     equal doc_id and text are separate places.  With ``whole_characters``, what
-    a cut leaves of a character goes too. 
+    a cut leaves of a character goes too.
     """
-    row = F.struct(*[documents[c] for c in documents.columns])
-    rows = documents.select(row.alias("row"), F.xxhash64(documents["doc_id"], documents["text"]).alias("ref"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("ref"))
     text = F.coalesce("row.text", F.lit(""))
     spans = repeated_spans(rows.select("ref", text.alias("text")), length, anchor).withColumnRenamed("ref", "_ref")
     cuts = rows.join(spans, F.col("ref") == F.col("_ref"), "left").select("row", _cut(whole_characters)(text, "spans").alias("cut"))

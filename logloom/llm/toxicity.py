@@ -219,6 +219,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents whose score stays below the threshold, with all their columns."""
+    """The documents whose score stays below the threshold, with all their columns.
+
+    Labels too few to tell toxic texts from others reject nothing.
+    """
     model = fit(documents, load_table(spark, root, "labels"))
+    if not len(model.numbers):
+        return documents
     return documents.where(toxicity(model, F.col("text")) < THRESHOLD)
