@@ -7,26 +7,18 @@ DECIMAL_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def split_fields(line):
-    """Split at '|' outside quoted fields; a field starting with a quote runs to the next quote."""
-    fields, i, n = [], 0, len(line)
-    while True:
-        if i < n and line[i] == '"':
-            j = line.find('"', i + 1)
-            if j == -1:
-                fields.append(line[i + 1 :])
-                return fields
-            k = line.find("|", j + 1)
-            fields.append(line[i + 1 : j] + (line[j + 1 : k] if k != -1 else line[j + 1 :]))
-            if k == -1:
-                return fields
-            i = k + 1
+    """Split at '|'; only a field in quotes from end to end loses them and may hold '|'."""
+    fields, at = [], 0
+    while at <= len(line):
+        close = line.find('"', at + 1) if line.startswith('"', at) else -1
+        if close != -1 and line[close + 1 : close + 2] in ("", "|"):
+            fields.append(line[at + 1 : close])
+            at = close + 2
         else:
-            k = line.find("|", i)
-            if k == -1:
-                fields.append(line[i:])
-                return fields
-            fields.append(line[i:k])
-            i = k + 1
+            end = line.find("|", at) if "|" in line[at:] else len(line)
+            fields.append(line[at:end])
+            at = end + 1
+    return fields
 
 
 def typed(text, kind):

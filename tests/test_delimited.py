@@ -88,7 +88,7 @@ SAMPLE = "\n".join(
 SAMPLE_FIELDS = [(n, t) for n, t in zip(["k", "v", "n"], [REQUEST_FIELDS[1][1], REQUEST_FIELDS[0][1], REQUEST_FIELDS[1][1]])]
 SAMPLE_ROWS = [
     (1, "a", 5), (2, "b", None), (3, "c", None), (4, "d", 7), (5, None, 8), (6, None, 9),
-    (7, "p|q", 1), (8, "e", None), (9, "f", None), (None, "y", None), (10, "open|3", None),
+    (7, "p|q", 1), (8, "e", None), (9, "f", None), (None, "y", None), (10, '"open', 3),
     (11, "g", None),
 ]
 
@@ -101,6 +101,37 @@ def test_delimited_file_rules(spark, workdir):
     assert sorted(rows_of(df), key=str) == sorted(SAMPLE_ROWS, key=str)
 
 
+def test_exactly_the_first_line_of_each_file_is_skipped(spark, workdir):
+    # Made-up files: a blank first line, a header, an empty file, and one longer than a split.
+    texts = {"a": "\n1|a|1\n\n2|b|2\n", "b": "z|y|x\n3|c|3\n", "c": "", "d": "4|d|4\n" * 400}
+    for name, text in texts.items():
+        with open(os.path.join(workdir, f"{name}.psv"), "w") as fh:
+            fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        got = rows_of(read_delimited(spark, workdir, SAMPLE_FIELDS))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == [(1, "a", 1), (2, "b", 2), (3, "c", 3)] + [(4, "d", 4)] * 399
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_accounts_for_every_line(spark, workdir, scale):
+    lines = spark.read.parquet(os.path.join(data_root(), scale, "log_files.parquet"))
+    account = files.load_log_files(lines, workdir).collect()
+    assert all(r.lines - 1 == r.blank + r.rejected + r.loaded for r in account if scale != "odd")
+    loaded = {"requests": 0, "requests_metadata": 0}
+    for r in account:
+        loaded[r.path.split("/")[1]] += r.loaded
+    assert spark.read.parquet(f"{workdir}/requests").count() == loaded["requests"]
+    assert spark.read.parquet(f"{workdir}/request_metadata").count() == loaded["requests_metadata"]
+    assert spark.read.parquet(f"{workdir}/rejected").count() == sum(r.rejected for r in account) > 0
+    assert len(account) == lines.where("path is not null").select("path").distinct().count()
+    with pytest.raises(Exception):
+        files.load_log_files(lines, workdir)
+
+
 def test_delimited_line_rules(spark):
     lines = [("logs/x/log_day=2024-01-02/a.psv", i + 1, t) for i, t in enumerate(SAMPLE.split("\n"))]
     df = spark.createDataFrame(lines, "path string, line_no long, line string")
