@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from logloom.functions.text import split_text_words, split_words
 from logloom.operators.layout import spread_narrow_input
 from logloom.operators.text import tokenize, word_count
-from logloom.sources.sinks import render_counts, write_counts
-from logloom.sources.tables import load_table
+from logloom.sources.sinks import write_counts
+from logloom.sources.tables import load_table, materialize, scratch_path
 from logloom.sources.text import read_lines
 
 
@@ -34,13 +34,16 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> st
 
 
 def word_count_files(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts over every line of the text files table."""
-    return word_count(_lines(spark, root), "line")
+    """Word counts over every line of the text files table, also written as text to the work folder."""
+    counts = materialize(word_count(_lines(spark, root), "line"))
+    write_counts(counts, scratch_path(spark, "words"))
+    return counts
 
 
 def render_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The word counts of the text files as the text lines the job writes."""
-    return render_counts(word_count(_lines(spark, root), "line"))
+    """The text lines that the word-count job writes for the text files table, read back."""
+    written = write_counts(word_count(_lines(spark, root), "line"), scratch_path(spark, "words"))
+    return spark.read.text(written, lineSep="\n")
 
 
 def word_frequency_rank(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
