@@ -5,6 +5,7 @@ import os
 import pytest
 
 from logloom.plans import consumers, quality, reduction, stages, words
+from logloom.sources.tables import load_table
 from tests.conftest import data_root
 
 
@@ -63,7 +64,7 @@ def test_select_day_pushes_the_day(spark):
 
 
 def test_word_count_combines_before_shuffle(spark):
-    plan = plan_of(words.word_count_files(spark, root()))
+    plan = plan_of(words.word_count(load_table(spark, root(), "text_files"), "line"))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
 
 
