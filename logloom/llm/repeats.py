@@ -10,13 +10,19 @@ others, at the edges of copied text, are compared passage by passage.
 
 That comparison keeps a logarithmic family of suffix arrays.  Each new batch
 is sorted and merge-scanned against the arrays so far, and arrays of similar
-size merge, so an entry moves only a logarithmic number of times.
+size merge, so an entry moves only a logarithmic number of times.  Runs go to
+tasks by anchor.  An anchor with very many different runs is spread instead:
+each of its passages goes to a task by its own hash.
+
+Passages are counted in bytes or in words; white space between words doesn't
+matter then.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +31,11 @@ from logloom.sources.tables import load_table, materialize, scratch_path
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 64
+# Different runs of one anchor that a single task may compare.
+ANCHOR_RUNS = 5000
 POSITION_BITS = 24
-RUNS = "ref long, start long, passages int, anchor long, whole long"
+RUNS = "ref long, start long, size int, anchor long, whole long"
+QUOTES = "ref long, start long, stop long, key long, known boolean, quote binary"
 
 
 def pieces(column: pa.Array, overlap: int, size: int = bt.CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -40,6 +49,49 @@ def pieces(column: pa.Array, overlap: int, size: int = bt.CHUNK_BYTES) -> Iterat
             yield first, part, np.array([0, len(part)]), start
 
 
+def word_pieces(column: pa.Array, overlap: int, size: int = bt.CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Like :func:`pieces`, but cut between words and with ``overlap`` counted in words."""
+    for first, data, offsets in bt.chunks(column, size):
+        start, reach = 0, size
+        while len(offsets) == 2 and len(data) - start > reach:
+            part = data[start : start + reach]
+            begins = bt.word_spans(part, np.array([0, len(part)]))[0]
+            if len(begins) < overlap + 2:
+                reach *= 2
+                continue
+            # The last word may go on behind the piece.
+            yield first, part[: begins[-1]], np.array([0, begins[-1]]), start
+            start, reach = start + int(begins[-1 - overlap]), size
+        yield first, data[start:], np.maximum(offsets - start, 0), start
+
+
+def units(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, ...]:
+    """The bytes or words that passages are counted in: values, first bytes, ends, and offsets of the rows."""
+    if words:
+        starts, ends, rows = bt.word_spans(data, offsets)
+        return bt.Fingerprints(data).of(starts, ends), starts, ends, np.searchsorted(rows, np.arange(len(offsets)))
+    places = np.arange(len(data) + 1)
+    return data, places[:-1], places[1:], offsets
+
+
+def passages(quotes: pa.Array, length: int, words: bool) -> tuple[np.ndarray, ...]:
+    """All passages of ``length`` units in binary ``quotes``: hash, row, start and stop in the quote."""
+    _, offsets, data = quotes.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[quotes.offset :][: len(quotes) + 1]
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    values, starts, ends, cuts = units(data, offsets, words)
+    counts = np.maximum(np.diff(cuts) - length + 1, 0)
+    heads, rows = bt.ranges(cuts[:-1], counts), np.repeat(np.arange(len(quotes)), counts)
+    return bt.Fingerprints(values).windows(length)[heads], rows, starts[heads] - offsets[rows], ends[heads + length - 1] - offsets[rows]
+
+
+def stretches(hits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the neighbouring passages of one row among ``hits``."""
+    new = np.flatnonzero((np.diff(hits) != 1) | (np.diff(rows[hits]) != 0)) + 1
+    return hits[np.append(0, new)], hits[np.append(new, len(hits)) - 1]
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbours, by the first of them."""
     count = len(values) - width + 1
@@ -97,20 +149,40 @@ class SuffixArrays:
             self.levels.append(level)
 
 
-def _find_runs(length: int, anchor: int):
+def _find_runs(length: int, anchor: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             refs = batch.column("ref").to_numpy()
-            for first, data, offsets, shift in pieces(batch.column("text"), length - 1):
-                rows, starts, counts, anchors, wholes = anchored_runs(data, offsets, length, anchor)
-                columns = [refs[first + rows], starts - offsets[rows] + shift, counts.astype(np.int32), anchors.view(np.int64), wholes.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["ref", "start", "passages", "anchor", "whole"])
+            for first, data, offsets, shift in (word_pieces if words else pieces)(batch.column("text"), length - 1):
+                values, begins, ends, cuts = units(data, offsets, words)
+                rows, heads, counts, anchors, wholes = anchored_runs(values, cuts, length, anchor)
+                starts, sizes = begins[heads], ends[heads + counts + length - 2] - begins[heads]
+                columns = [refs[first + rows], starts - offsets[rows] + shift, sizes.astype(np.int32), anchors.view(np.int64), wholes.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["ref", "start", "size", "anchor", "whole"])
 
     return run
 
 
-def _quote_runs(length: int):
-    """Text of the runs that have to be compared passage by passage."""
+def _rows(ref, start, stop, key, known: bool, quote: pa.Array | None = None) -> pa.RecordBatch:
+    quote = pa.nulls(len(ref), pa.binary()) if quote is None else quote
+    return pa.RecordBatch.from_arrays([*map(pa.array, (ref, start, stop, key)), pa.array(np.full(len(ref), known)), quote], names=["ref", "start", "stop", "key", "known", "quote"])
+
+
+def _spread(refs: np.ndarray, begins: np.ndarray, quotes: pa.Array, length: int, words: bool) -> Iterator[pa.RecordBatch]:
+    """Single passages keyed by their hashes, each hash once, and the stretches already known to repeat."""
+    hashes, rows, starts, stops = passages(quotes, length, words)
+    _, firsts, which, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    owners = rows[firsts]
+    yield _rows(refs[owners], begins[owners] + starts[firsts], begins[owners] + stops[firsts], hashes[firsts].view(np.int64), False)
+    hits = np.flatnonzero(copies[which] > 1)
+    if len(hits):
+        a, b = stretches(hits, rows)
+        owners = rows[a]
+        yield _rows(refs[owners], begins[owners] + starts[a], begins[owners] + stops[b], refs[owners], True)
+
+
+def _quote_runs(length: int, words: bool):
+    """Text of the runs that have to be compared passage by passage, or their passages if the anchor is spread."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,79 +190,92 @@ def _quote_runs(length: int):
             runs = batch.column("runs")
             owners = np.repeat(np.arange(len(batch)), runs.value_lengths().to_numpy())
             runs = runs.flatten()
-            begins, counts = (runs.field(name).to_numpy() for name in ("start", "passages"))
-            for k in range(0, len(begins), 4096):
-                own = slice(k, k + 4096)
-                spans = zip((offsets[owners[own]] + begins[own]).tolist(), (counts[own] + length - 1).tolist())
-                quotes = pa.array([data[a : a + n].tobytes() for a, n in spans], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("ref").take(pa.array(owners[own])), pa.array(begins[own]), runs.field("anchor").slice(k, 4096), quotes], names=["ref", "start", "anchor", "quote"]
-                )
+            refs = batch.column("ref").to_numpy()[owners]
+            begins, sizes, anchors = (runs.field(name).to_numpy() for name in ("start", "size", "anchor"))
+            spread = runs.field("spread").to_numpy(zero_copy_only=False)
+            for apart in (False, True):
+                chosen = np.flatnonzero(spread == apart)
+                for k in range(0, len(chosen), 4096):
+                    own = chosen[k : k + 4096]
+                    spans = zip((offsets[owners[own]] + begins[own]).tolist(), sizes[own].tolist())
+                    quotes = pa.array([data[a : a + n].tobytes() for a, n in spans], pa.binary())
+                    if apart:
+                        yield from _spread(refs[own], begins[own], quotes, length, words)
+                    else:
+                        yield _rows(refs[own], begins[own], begins[own] + sizes[own], anchors[own], False, quotes)
 
     return run
 
 
-def _compare_passages(length: int):
+def _compare_passages(length: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, refs, starts, counts = SuffixArrays(), [], [], []
+        index, found, n_rows = SuffixArrays(), [], 0
         for batch in batches:
-            _, offsets, data = batch.column("quote").cast(pa.large_binary()).buffers()
-            offsets = np.frombuffer(offsets, np.int64)[batch.column("quote").offset :][: len(batch) + 1]
-            data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-            own = np.diff(offsets) - length + 1
-            index.add(bt.Fingerprints(data).windows(length)[bt.ranges(offsets[:-1] - offsets[0], own)])
-            refs.append(batch.column("ref").to_numpy())
-            starts.append(batch.column("start").to_numpy())
-            counts.append(own)
-        if not refs:
+            known = batch.filter(batch.column("known"))
+            if len(known):
+                yield known.select(["ref", "start", "stop"])
+            batch = batch.filter(pc.invert(batch.column("known")))
+            single = batch.filter(pc.is_null(batch.column("quote")))
+            batch = batch.filter(pc.is_valid(batch.column("quote")))
+            for part in (single, batch):
+                if not len(part):
+                    continue
+                refs, begins = part.column("ref").to_numpy(), part.column("start").to_numpy()
+                if part is single:
+                    hashes, rows = part.column("key").to_numpy().view(np.uint64), np.arange(len(part))
+                    starts, stops = begins, part.column("stop").to_numpy()
+                else:
+                    hashes, rows, starts, stops = passages(part.column("quote"), length, words)
+                    starts, stops = begins[rows] + starts, begins[rows] + stops
+                index.add(hashes)
+                found.append((refs[rows], rows + n_rows, starts, (stops - starts).astype(np.int32)))
+                n_rows += len(part)
+        if not found:
             return
-        refs, starts, counts = map(np.concatenate, (refs, starts, counts))
-        owners = np.repeat(np.arange(len(refs)), counts)
+        refs, rows, starts, sizes = map(np.concatenate, zip(*found))
         hits = np.flatnonzero(index.repeated)
         if not len(hits):
             return
-        places = starts[owners[hits]] + hits - (np.cumsum(counts) - counts)[owners[hits]]
-        begins = np.flatnonzero(np.concatenate([[True], (np.diff(hits) != 1) | (np.diff(owners[hits]) != 0)]))
-        ends = np.append(begins[1:], len(hits)) - 1
+        begins, ends = stretches(hits, rows)
         for k in range(0, len(begins), 10_000):
             a, b = begins[k : k + 10_000], ends[k : k + 10_000]
-            yield pa.RecordBatch.from_arrays([pa.array(refs[owners[hits[a]]]), pa.array(places[a]), pa.array(places[b] + length)], names=["ref", "start", "stop"])
+            yield pa.RecordBatch.from_arrays([pa.array(refs[a]), pa.array(starts[a]), pa.array(starts[b] + sizes[b])], names=["ref", "start", "stop"])
 
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
-    """``(ref, spans)`` of all texts (ref, text) that share a passage with another place.
+def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, words: bool = False, anchor_runs: int = ANCHOR_RUNS) -> DataFrame:
+    """``(ref, start, stop)``: byte ranges of the UTF-8 texts (ref, text) that also stand in another place.
 
-    ``spans`` lists byte ranges (start, stop) of the UTF-8 text that may touch or overlap.
+    They may touch or overlap.  ``length`` and ``anchor`` count bytes, or words with ``words``.
     """
     texts = texts.select("ref", "text")
     staged = scratch_path(texts.sparkSession, "runs")
-    texts.mapInArrow(_find_runs(length, anchor), RUNS).write.parquet(staged)
+    texts.mapInArrow(_find_runs(length, anchor, words), RUNS).write.parquet(staged)
     runs = texts.sparkSession.read.parquet(staged)
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("anchor")
     shared = materialize(runs.join(shared, "anchor"))
     kinds = shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("ref", "start")).alias("sample"))
-    mixed = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    mixed = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("mixed"), (F.count(F.lit(1)) > anchor_runs).alias("spread"))
     marked = materialize(
         shared.join(kinds.join(mixed, "anchor"), ["anchor", "whole"]).select(
             "ref",
             "start",
-            "passages",
+            "size",
             "anchor",
+            "spread",
             (F.col("copies") > 1).alias("equal"),
             (F.col("mixed") & ((F.col("copies") == 1) | (F.struct("ref", "start") == F.col("sample")))).alias("compare"),
         )
     )
-    wanted = marked.where("compare").groupBy("ref").agg(F.collect_set(F.struct("start", "passages", "anchor")).alias("runs"))
+    wanted = marked.where("compare").groupBy("ref").agg(F.collect_set(F.struct("start", "size", "anchor", "spread")).alias("runs"))
     compared = (
         texts.join(wanted, "ref")
-        .mapInArrow(_quote_runs(length), "ref long, start long, anchor long, quote binary")
-        .repartition("anchor")
-        .mapInArrow(_compare_passages(length), "ref long, start long, stop long")
+        .mapInArrow(_quote_runs(length, words), QUOTES)
+        .repartition("key")
+        .mapInArrow(_compare_passages(length, words), "ref long, start long, stop long")
     )
-    equal = marked.where("equal").select("ref", "start", (F.col("start") + F.col("passages") + length - 1).alias("stop"))
-    return equal.union(compared).groupBy("ref").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return marked.where("equal").select("ref", "start", (F.col("start") + F.col("size")).alias("stop")).union(compared)
 
 
 def _cut(whole_characters: bool):
@@ -226,7 +311,9 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: in
     """
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("ref"))
     text = F.coalesce("row.text", F.lit(""))
-    spans = repeated_spans(rows.select("ref", text.alias("text")), length, anchor).withColumnRenamed("ref", "_ref")
+    texts = rows.select("ref", text.alias("text"))
+    spans = repeated_spans(texts, length, anchor)
+    spans = spans.groupBy(F.col("ref").alias("_ref")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cuts = rows.join(spans, F.col("ref") == F.col("_ref"), "left").select("row", _cut(whole_characters)(text, "spans").alias("cut"))
     return cuts.select("row", "cut.kept", "cut.n_spans")
 
