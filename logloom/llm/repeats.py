@@ -31,6 +31,8 @@ from logloom.sources.tables import load_table, materialize, scratch_path
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 64
+REPEAT_WORDS = 51
+ANCHOR_WORDS = 8
 # Different runs of one anchor that a single task may compare.
 ANCHOR_RUNS = 5000
 POSITION_BITS = 24
@@ -301,18 +303,21 @@ def _cut(whole_characters: bool):
     return F.arrow_udf(cut, "struct<kept: binary, n_spans: long>")
 
 
-def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, whole_characters: bool = False) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, whole_characters: bool = False, words: int = 0) -> DataFrame:
     """Every ``row`` of ``documents`` with what is ``kept`` of its text (UTF-8) and ``n_spans``, the stretches removed.
 
     Every byte in a passage of ``length`` bytes that also starts elsewhere goes,
     in all its places; no copy is spared.  Null text counts as empty.  Rows with
     equal doc_id and text are separate places.  With ``whole_characters``, what
-    a cut leaves of a character goes too.
+    a cut leaves of a character goes too.  With ``words``, passages of so many
+    words go too, however few bytes they have.
     """
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("ref"))
     text = F.coalesce("row.text", F.lit(""))
     texts = rows.select("ref", text.alias("text"))
     spans = repeated_spans(texts, length, anchor)
+    if words:
+        spans = spans.union(repeated_spans(texts, words, min(words, ANCHOR_WORDS), words=True))
     spans = spans.groupBy(F.col("ref").alias("_ref")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cuts = rows.join(spans, F.col("ref") == F.col("_ref"), "left").select("row", _cut(whole_characters)(text, "spans").alias("cut"))
     return cuts.select("row", "cut.kept", "cut.n_spans")
@@ -328,9 +333,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """``documents`` with their texts cut and n_chars counted anew.
 
+    Passages of over 50 words go, and those of 400 bytes, which also covers
+    scripts that put no spaces between words.
     A text that repeats throughout stays as an empty one; null stays null.
     """
-    kept = without_repeats(documents, whole_characters=True)
+    kept = without_repeats(documents, whole_characters=True, words=REPEAT_WORDS)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return kept.select(*[fresh[c].alias(c) if c in fresh else F.col(f"row.`{c}`") for c in documents.columns])
