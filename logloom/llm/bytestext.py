@@ -3,9 +3,11 @@
 Arrow hands a task thousands of texts in one buffer.  The helpers here work on
 that buffer with numpy, a bounded number of bytes at a time, instead of looping
 over words in Python.  A substring's fingerprint is a polynomial in its bytes
-modulo 2**64, taken from prefix sums, so any span costs one subtraction.
+modulo 2**64, taken from prefix sums, so any span costs one subtraction.  Long
+substrings can be made to collide under such a sum, so they get a digest instead.
 """
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 CHUNK_BYTES = 2 << 20
+LONG_SPAN = 256
 
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -44,13 +47,18 @@ class Fingerprints:
     """Fingerprints of any substrings of one byte buffer."""
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(BASE, len(data) + 1)[: len(data)], out=self.sums[1:])
         self.inverse = _power_table(pow(BASE, -1, 1 << 64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal substrings get equal values wherever they start."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        values = mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        for i in np.flatnonzero(ends - starts > LONG_SPAN):
+            digest = hashlib.blake2b(np.ascontiguousarray(self.data[starts[i] : ends[i]]), digest_size=8).digest()
+            values[i] = int.from_bytes(digest, "little")
+        return values
 
     def windows(self, width: int) -> np.ndarray:
         """The fingerprint of every substring of ``width`` bytes, by its start."""
@@ -58,6 +66,30 @@ class Fingerprints:
         return mix((self.sums[width:] - self.sums[:count]) * self.inverse[:count])
 
 
+class Numbering:
+    """Numbers distinct fingerprints from 0 on, in the order in which they turn up."""
+
+    def __init__(self):
+        self.prints, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.prints)
+
+    def number(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each fingerprint, and where each new one stands first, in the order of their numbers."""
+        distinct, first, inverse = np.unique(prints, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.prints, distinct)
+        known = at < len(self.prints)
+        known[known] = self.prints[at[known]] == distinct[known]
+        new = np.flatnonzero(~known)
+        numbers = np.empty(len(distinct), np.int64)
+        numbers[known] = self.numbers[at[known]]
+        numbers[new] = np.arange(len(self.prints), len(self.prints) + len(new))
+        self.prints = np.insert(self.prints, at[new], distinct[new])
+        self.numbers = np.insert(self.numbers, at[new], numbers[new])
+        return numbers[inverse], first[new]
+
+
 def utf8_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -9,6 +9,8 @@ padding is left.
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ END_ID = 1
 # Tokens that are packed together: a task holds so many at a time.
 WINDOW_TOKENS = 4 << 20
 CACHED_WORDS = 1 << 20
+# A sign that stands between words that are encoded together, and how many those are.
+MARK, JOINED_WORDS = "\x00", 256
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,37 +40,46 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        [self.mark] = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.place = np.zeros(0, np.int64)
+        self.words = bt.Numbering()
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def learn(self, prints: np.ndarray, words: list[str]) -> None:
-        new = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
-        known = np.concatenate([self.known, prints])
-        order = np.argsort(known)
-        self.place = np.concatenate([self.place, np.arange(len(self.place), len(known))])[order]
-        self.known = known[order]
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many of them in one text with a mark between, since each text has a cost of its own."""
+        runs: list[list[str]] = []
+        for word in words:
+            if runs and len(runs[-1]) < JOINED_WORDS and MARK not in word and MARK not in runs[-1][0]:
+                runs[-1].append(word)
+            else:
+                runs.append([word])
+        new, lengths = [self.ids], [self.lengths]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([f" {MARK} ".join(run) for run in runs], add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.uint32)
+            marks = np.flatnonzero(ids == self.mark) if len(run) > 1 else np.zeros(0, np.int64)
+            lengths.append(np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1)
+            new.append(np.delete(ids, marks))
+        self.ids, self.lengths = np.concatenate(new), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        starts, ends, rows = bt.word_spans(data, offsets)
-        prints, first, inverse = np.unique(bt.Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self.forget()
-        new = ~np.isin(prints, self.known, assume_unique=True)
-        if new.any():
-            self.learn(prints[new], [data[starts[i] : ends[i]].tobytes().decode() for i in first[new]])
-        entry = self.place[np.searchsorted(self.known, prints)][inverse]
-        lengths = self.lengths[entry]
+        starts, ends, rows = bt.word_spans(data, offsets)
+        words, new = self.words.number(bt.Fingerprints(data).of(starts, ends))
+        self.learn([data[starts[i] : ends[i]].tobytes().decode() for i in new])
+        lengths = self.lengths[words]
         counts = np.bincount(rows, lengths, minlength=len(offsets) - 1).astype(np.int64)
-        return self.ids[bt.ranges(self.starts[entry], lengths)], counts
+        return self.ids[bt.ranges(self.starts[words], lengths)], counts
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words it knows from task to task."""
+    return WordTokenizer(definition)
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1.0) -> list[tuple[int, int, int, int, int]]:
@@ -119,7 +132,7 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         next_sequence = TaskContext.get().partitionId() << 36
         doc_ids, streams, counts, held = [], [], [], 0
 
