@@ -31,6 +31,7 @@ from logloom.sources.tables import load_table, scratch_path
 CACHED_PIECES = 1 << 19
 # Pieces that are encoded as one text, since each text has a cost of its own.
 JOINED_PIECES = 256
+LEARNED_PIECES = 1 << 14
 # After a space, these bytes may begin white space, over which a tokenizer may join.
 MAYBE_WHITE = np.zeros(256, bool)
 MAYBE_WHITE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -70,6 +71,16 @@ def common_ends(a: np.ndarray, b: np.ndarray, from_a: np.ndarray | int = 0, from
     return found, low[found]
 
 
+def vocabulary_bytes(a: Tokenizer, b: SentencePieceProcessor) -> tuple[list[bytes], list[bytes]]:
+    """The bytes of every token of the byte-level tokenizer and of the piece tokenizer, by id."""
+    alphabet = byte_level_alphabet()
+    pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+    return [bytes(alphabet.get(c, 0) for c in a.id_to_token(i)) for i in range(a.get_vocab_size())], [
+        b"" if b.is_control(i) or b.is_unknown(i) else bytes([int(piece[3:5], 16)]) if b.is_byte(i) else piece.replace("▁", " ").encode()
+        for i, piece in enumerate(pieces)
+    ]
+
+
 def possible_links(a_bytes: list[bytes], b_bytes: list[bytes]) -> np.ndarray:
     """Every pair of ids, ``a << 32 | b``, of which one token is a suffix of the other, ascending."""
     by_bytes: dict[bytes, tuple[list[int], list[int]]] = {}
@@ -89,20 +100,13 @@ def possible_links(a_bytes: list[bytes], b_bytes: list[bytes]) -> np.ndarray:
 class Aligner:
     """Groups and links of whole texts, from those of their distinct pieces."""
 
-    def __init__(self, byte_level: str, pieces: bytes):
+    def __init__(self, byte_level: str, pieces: bytes, links: bytes):
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        alphabet = byte_level_alphabet()
-        self.a_bytes = [bytes(alphabet.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
-        self.b_bytes = [
-            b"" if self.b.is_control(i) or self.b.is_unknown(i)
-            else bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-            else self.b.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.b.get_piece_size())
-        ]
+        self.links = np.frombuffer(links, np.int64)
+        self.a_bytes, self.b_bytes = vocabulary_bytes(self.a, self.b)
         self.a_lengths, self.b_lengths = (np.fromiter(map(len, tokens), np.int64) for tokens in (self.a_bytes, self.b_bytes))
-        self.links = possible_links(self.a_bytes, self.b_bytes)
         # Each id as text with the sign that follows it, within and at the end of its side of a group.
         self.spelled = [f"{i}{sign}".encode() for tokens, end in ((self.a_bytes, "|"), (self.b_bytes, ";")) for i in range(len(tokens)) for sign in (",", end)]
         self.forget()
@@ -161,7 +165,7 @@ class Aligner:
 
     def align(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
         """Per run of ``texts``, each with a space in front: sizes (tokens of A and B, groups), links by their place in ``self.links``, and groups as text."""
-        for _, data, offsets in bt.chunks(texts):
+        for _, data, offsets in bt.chunks(texts, 1 << 20):
             if len(self.known) > CACHED_PIECES:
                 self.forget()
             follows = np.append(data[1:], 0)
@@ -171,7 +175,8 @@ class Aligner:
             starts = np.flatnonzero(cut)
             ends = np.append(starts[1:], len(data))[: len(starts)]
             pieces, new = self.known.number(bt.Fingerprints(data).of(starts, ends))
-            self.learn([data[starts[i] : ends[i]].tobytes() for i in new])
+            for k in range(0, len(new), LEARNED_PIECES):
+                self.learn([data[starts[i] : ends[i]].tobytes() for i in new[k : k + LEARNED_PIECES]])
             cuts = np.searchsorted(starts, offsets)
             rows = np.repeat(np.arange(len(offsets) - 1), np.diff(cuts))
             whole = np.bincount(rows, 1 - self.sizes[pieces, 3], minlength=len(offsets) - 1) == 0
@@ -185,28 +190,31 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_level: str, pieces: bytes) -> Aligner:
+def aligner(byte_level: str, pieces: bytes, links: bytes) -> Aligner:
     """The aligner of this Python process, which keeps the pieces it knows from task to task."""
-    return Aligner(byte_level, pieces)
+    return Aligner(byte_level, pieces, links)
 
 
-def read_tokenizers(byte_level_file: str, piece_file: str) -> tuple[str, bytes]:
+def read_tokenizers(byte_level_file: str, piece_file: str) -> tuple[str, bytes, bytes]:
+    """What an aligner needs: both tokenizers, and the table of possible links between them."""
     with open(byte_level_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
-        return a.read(), b.read()
+        byte_level, pieces = a.read(), b.read()
+    links = possible_links(*vocabulary_bytes(Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)))
+    return byte_level, pieces, links.tobytes()
 
 
-def align(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """One row per document: token counts, groups, and links by their place in the aligner's table of possible ones.
+def align(documents: DataFrame, tokenizers: tuple[str, bytes, bytes]) -> DataFrame:
+    """One row per document: token counts, groups, and links by their place in the table of possible ones.
 
     Tokenizer A (byte-level) encodes a space and the text, tokenizer B
     (pieces) the text, before which it puts that space.  ``groups`` reads
     ``a1,a2|b1;a3|b2,b3`` with the ids of A and B in order.  A link is a pair of
     tokens that end together, which are the last two of a group.  Null and empty
     texts, and texts that the tokens of one side don't give back byte for
-    byte, have no tokens.  ``documents`` has doc_id and text; other columns are
+    byte, have no tokens.  ``tokenizers`` comes from :func:`read_tokenizers`.  ``documents`` has doc_id and text; other columns are
     ignored, and repeated rows stay.
     """
-    files = documents.sparkSession.sparkContext.broadcast(read_tokenizers(byte_level_file, piece_file))
+    files = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -242,7 +250,7 @@ def judge_links(aligned: DataFrame, links: np.ndarray) -> DataFrame:
     """``aligned`` with ``count_sum``, the corpus-wide counts of a document's links added up, and ``n_best``.
 
     ``n_best`` counts the links that are the most frequent ones of their token
-    of B, ties included.  ``links`` is the aligner's table of possible links,
+    of B, ties included.  ``links`` is the table of possible links,
     whose size the vocabularies bound; its counts go to every task.
     """
     found = link_counts(aligned, len(links)).toArrow()
@@ -277,9 +285,9 @@ def tokenizer_files(folder: str | None = None) -> tuple[str, str]:
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, with a digest of its groups."""
-    files = tokenizer_files()
+    tokenizers = read_tokenizers(*tokenizer_files())
     path = scratch_path(spark, "aligned")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    align(load_table(spark, root, "documents"), *files).select("doc_id", "n_a", "n_b", "n_groups", "links", digest).write.parquet(path)
-    judged = judge_links(spark.read.parquet(path), Aligner(*read_tokenizers(*files)).links)
+    align(load_table(spark, root, "documents"), tokenizers).select("doc_id", "n_a", "n_b", "n_groups", "links", digest).write.parquet(path)
+    judged = judge_links(spark.read.parquet(path), np.frombuffer(tokenizers[2], np.int64))
     return judged.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
