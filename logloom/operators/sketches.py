@@ -5,6 +5,8 @@
 * Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
   ``k`` counters, and the summaries of all tasks are added up.  Every count is
   then an underestimate by at most ``rows / (k + 1)``.
+* Common members of two sets are estimated by theta sketches, which keep the
+  members with the smallest hashes and can be intersected.
 * Similarity of audiences uses MinHash signatures and banded locality
   sensitive hashing to find candidate pairs without comparing every pair.
 """
@@ -153,3 +155,23 @@ def similar_sets(
         ).alias("est_jaccard"),
     )
     return scored.where(F.col("est_jaccard") >= min_estimate)
+
+
+def common_members(pairs: DataFrame, set_col: str, member: str, least_share: float = 0.015, log_entries: int = 15) -> DataFrame:
+    """Pairs ``set_a < set_b`` that have at least ``least_share`` of all members in common, with ``est_common``.
+
+    Two sets can't have more in common than the smaller one holds, so only
+    sets above the threshold are compared.  There are at most
+    ``m / least_share`` of them if a member is in ``m`` sets on average,
+    however many members there are.  A share ``p`` of all members is estimated
+    with a standard error of ``sqrt(p / 2 ** log_entries)``, exactly for up
+    to ``2 ** log_entries`` members.
+    """
+    sketch = F.theta_sketch_agg(member, log_entries)
+    total = pairs.agg(F.theta_sketch_estimate(sketch)).first()[0] or 0
+    sets = pairs.where(F.col(set_col).isNotNull()).groupBy(set_col).agg(sketch.alias("sketch"))
+    large = materialize(sets.where(F.theta_sketch_estimate("sketch") >= least_share * total))
+    a, b = (large.select(F.col(set_col).alias(f"set_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    both = a.join(b, F.col("set_a") < F.col("set_b"))
+    both = both.select("set_a", "set_b", F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).cast("double").alias("est_common"))
+    return both.where(F.col("est_common") >= least_share * total)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.consumers import profile_snapshot
+from logloom.operators.lookalike import lookalikes, widest_app
 from logloom.plans.consumers import CONSUMER_PROFILE_SNAPSHOT_SQL
 from logloom.sources.tables import load_table, materialize
 
@@ -85,6 +86,12 @@ def fill_missing_positions(spark: SparkSession, root: str) -> DataFrame:
     return fill_positions(load_table(spark, root, "reduced_history"))
 
 
+def lookalike_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """How much every other consumer resembles those who use the most widely used app."""
+    requests = load_table(spark, root, "ad_requests")
+    return lookalikes(requests, widest_app(requests))
+
+
 # Equivalent SQL: consumers seen again after their first day.
 CONSUMER_RETENTION_COHORTS_SQL = f"""
 WITH days AS (

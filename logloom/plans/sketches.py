@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.sketches import approx_distinct_by, heavy_hitters, minhash_signatures, similar_sets
+from logloom.operators.sketches import approx_distinct_by, common_members, heavy_hitters, minhash_signatures, similar_sets
+from logloom.operators.models import known_consumers
 from logloom.schemas import ZERO_CONSUMER_ID
 from logloom.sources.tables import load_table
 
@@ -33,3 +34,13 @@ def approx_app_similarity(spark: SparkSession, root: str) -> DataFrame:
     sigs = minhash_signatures(app_audiences(load_table(spark, root, "ad_requests")), "app_id", "consumer_id")
     pairs = similar_sets(sigs, "app_id")
     return pairs.select(F.col("set_a").alias("app_a"), F.col("set_b").alias("app_b"), "est_jaccard")
+
+
+def consumer_app_pairs_approx(spark: SparkSession, root: str) -> DataFrame:
+    """App pairs that many consumers share, with their estimated number.
+
+    Every pair shared by at least 2% of all consumers is reported, and none under 1%.
+    """
+    users = known_consumers(load_table(spark, root, "ad_requests")).select("app_id", "consumer_id")
+    pairs = common_members(users, "app_id", "consumer_id")
+    return pairs.select(F.col("set_a").alias("app_a"), F.col("set_b").alias("app_b"), F.col("est_common").alias("est_consumers"))

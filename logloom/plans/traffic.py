@@ -1,10 +1,12 @@
 """Traffic reports over the whole request table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.time import duckdb_epoch_seconds
 from logloom.operators import traffic
-from logloom.sources.tables import load_table
+from logloom.operators.forecast import forecast_counts
+from logloom.sources.tables import load_table, materialize
 
 
 def _requests(spark, root):
@@ -56,6 +58,17 @@ def approx_serve_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_serve_time_quantiles(_requests(spark, root))
 
 
+def forecast_requests_by_app(spark: SparkSession, root: str) -> DataFrame:
+    """Expected requests of each app on each of the seven days after the log's last."""
+    return forecast_app_requests(_requests(spark, root))
+
+
+def forecast_app_requests(requests: DataFrame, days: int = 7) -> DataFrame:
+    """``(app_id, log_day, expected_requests)`` for the days after the last one in ``requests``."""
+    counts = materialize(requests.groupBy("app_id", "log_day").agg(F.count(F.lit(1)).alias("requests")))
+    return forecast_counts(counts, "app_id", "log_day", "requests", days).withColumnRenamed("expected", "expected_requests")
+
+
 # Equivalent SQL: daily reach per app.
 APP_DAILY_REACH_SQL = """
 SELECT log_day, app_id, count(*) AS requests, count(DISTINCT consumer_id) AS consumers
