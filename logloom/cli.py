@@ -13,7 +13,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from logloom.plans import daily, files, words
-from logloom.sources.delimited import read_metadata, read_requests
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,14 +53,11 @@ def main(argv=None) -> None:
     elif args.job == "wordcount":
         words.word_count_job(spark, args.input, args.output)
     else:
+        rest = args.output, args.completed, args.start_day, args.max_count
         if args.delimited:
-            requests, metadata = read_requests(spark, args.requests), read_metadata(spark, args.metadata)
+            done = daily.reduce_pending_files(spark, args.requests, args.metadata, *rest)
         else:
-            requests, metadata = spark.read.parquet(args.requests), spark.read.parquet(args.metadata)
-        done = daily.reduce_pending(
-            spark, requests, metadata,
-            args.output, args.completed, args.start_day, args.max_count,
-        )
+            done = daily.reduce_pending(spark, spark.read.parquet(args.requests), spark.read.parquet(args.metadata), *rest)
         print("reduced days:", ", ".join(str(d) for d in done) or "none")
 
 

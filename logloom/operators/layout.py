@@ -22,31 +22,17 @@ def sort_within(df: DataFrame, *columns: str) -> DataFrame:
     return df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in columns])
 
 
-# Inputs estimated below this size are not worth a shuffle to spread them.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no data is read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_narrow_input(
-    df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES
-) -> DataFrame:
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
 
     Unsplittable inputs (a single compressed text file, a Parquet file with
     one row group) arrive as one task.  For CPU-heavy row work such as
     tokenizing, spreading them first is cheaper than running on one core.
-    Inputs that already have enough partitions, as large datasets do, and
-    inputs too small to matter are left as they are, so no extra shuffle is
-    added at scale.
+    Inputs that already have enough partitions, as large datasets do, are left
+    as they are, so no extra shuffle is added at scale.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and estimated_bytes(df) >= min_bytes:
-        return df.repartition(target)
-    return df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 @contextmanager

@@ -1,11 +1,9 @@
 """Day-by-day processing: select a day, replace a day's output, catch up on pending days.
 
-Reduced output lives under one root with a folder per day
-(``root/log_day=YYYY-MM-DD``).  A completion table (Parquet, appended after
-each successful day write) records which days are done; output rows alone
-cannot prove that, since a day may be empty or half written.  Rewriting a
-day replaces exactly that day's folder, so reruns are idempotent and an
-empty fresh day leaves the day empty.
+Reduced output is a table kept by day (:mod:`logloom.sources.days`), so a day is
+replaced as a whole or not at all.  A completion table (Parquet, appended after
+the days are written) records which days are done; output rows alone cannot prove
+that, since a day may be empty.
 """
 
 import datetime
@@ -14,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logloom.plans.reduction import REDUCE_REQUESTS_BY_DAY_SQL, consumer_layout, reduce_requests
-from logloom.plans.stages import select_day
-from logloom.schemas import REDUCED_SCHEMA
+from logloom.operators.layout import cached, sort_within
+from logloom.operators.requests import filter_requests
+from logloom.plans.reduction import REDUCE_REQUESTS_BY_DAY_SQL, reduce_requests
+from logloom.schemas import REDUCED_SCHEMA, REQUEST_CORE_COLUMNS
+from logloom.sources.days import among, read_days, read_or_empty, replace_days
 from logloom.sources.delimited import (
     METADATA_PREFIX,
     REQUESTS_PREFIX,
     day_from_path,
+    delimited_days,
     parse_metadata_lines,
     parse_request_lines,
+    read_metadata,
+    read_requests,
 )
-from logloom.sources.sinks import output_location, write_parquet
-from logloom.sources.tables import load_table, materialize
+from logloom.sources.sinks import output_location
+from logloom.sources.tables import load_table
 
 START_DAY = "2026-03-02"
 REPLACE_DAY = "2026-03-06"
@@ -38,10 +41,6 @@ COMPLETION_SCHEMA = T.StructType(
 )
 
 
-def day_location(root: str, day) -> str:
-    return f"{output_location(root).rstrip('/')}/log_day={day}"
-
-
 def pending_days(
     requests: DataFrame,
     metadata: DataFrame,
@@ -64,52 +63,40 @@ def pending_days(
     return both.join(done, "log_day", "left_anti")
 
 
-def reduce_day(requests: DataFrame, metadata: DataFrame, day, max_count: int = 10000) -> DataFrame:
-    """One day's reduced rows: that day's requests and metadata only, limit counted in the day."""
-    return reduce_requests(
-        select_day(requests, str(day)), select_day(metadata, str(day)), max_count=max_count
-    ).withColumn("log_day", F.lit(str(day)).cast("date"))
+def day_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """All rows of a consumer and day in one partition, sorted by time within the consumer."""
+    keys = ("log_day", "consumer_id")
+    spread = rows.repartition(*keys) if partitions is None else rows.repartition(partitions, *keys)
+    return sort_within(spread, *keys, "time_stamp")
 
 
-def replace_day(
-    spark: SparkSession,
-    root: str,
-    requests: DataFrame,
-    metadata: DataFrame,
-    day,
-    max_count: int = 10000,
-    partitions: int | None = None,
-) -> str:
-    """Rebuild one day's folder of the reduced output from fresh inputs.
-
-    Only ``root/log_day=<day>`` is rewritten; other days' files are not
-    touched.  With no fresh rows the day's folder is left empty.  Each
-    consumer's rows lie in one file, sorted by time.  The new rows are
-    computed in full before the old ones go, so a failed computation leaves
-    the day as it was.
+def reduce_days(requests: DataFrame, metadata: DataFrame, out_root: str, days, max_count: int = 10000, partitions: int | None = None) -> str:
+    """Reduce all of ``days`` in one pass, each as its own run, and replace their stored output.
+
+    The heavy-consumer limit counts within a day, and metadata joins only
+    requests of its day.  Each consumer's rows of a day lie in one file, sorted by
+    time.  A day without fresh rows becomes empty; other days keep their files.
+    Returns the folder of the new rows.
     """
-    rows = materialize(reduce_day(requests, metadata, day, max_count).drop("log_day"))
-    target = day_location(root, day)
-    write_parquet(consumer_layout(rows, partitions), target, force=True)
-    return target
+    own = among(F.col("log_day"), days)
+    rows = reduce_requests(requests.where(own), metadata.where(own), max_count=max_count, by_day=True)
+    return replace_days(day_layout(rows, partitions), out_root, days)
+
+
+def replace_day(spark: SparkSession, root: str, requests: DataFrame, metadata: DataFrame, day, max_count: int = 10000, partitions: int | None = None) -> str:
+    """Rebuild one day of the reduced output from fresh inputs and return its folder."""
+    return f"{reduce_days(requests, metadata, root, [datetime.date.fromisoformat(str(day))], max_count, partitions)}/log_day={day}"
 
 
-def record_complete(spark: SparkSession, completion_path: str, day) -> None:
-    """Append ``day`` to the completion table; done only after the day's write succeeded."""
+def record_complete(spark: SparkSession, completion_path: str, *days) -> None:
+    """Append ``days`` to the completion table; done only after they were written."""
     stamp = datetime.datetime.now(datetime.timezone.utc)
-    row = [(datetime.date.fromisoformat(str(day)), stamp)]
-    spark.createDataFrame(row, COMPLETION_SCHEMA).write.mode("append").parquet(
-        output_location(completion_path)
-    )
+    rows = [(datetime.date.fromisoformat(str(day)), stamp) for day in days]
+    spark.createDataFrame(rows, COMPLETION_SCHEMA).coalesce(1).write.mode("append").parquet(output_location(completion_path))
 
 
 def read_completion(spark: SparkSession, completion_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMPLETION_SCHEMA).parquet(output_location(completion_path))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], COMPLETION_SCHEMA)
-        raise
+    return read_or_empty(spark, output_location(completion_path), COMPLETION_SCHEMA)
 
 
 def reduce_pending(
@@ -123,23 +110,48 @@ def reduce_pending(
     partitions: int | None = None,
     require_metadata: bool = True,
 ) -> list:
-    """Incremental catch-up: reduce, write and record every pending day; return the days done.
+    """Incremental catch-up: reduce, write and record all pending days in one pass; return them.
 
-    Each pending day is one distributed job over that day's input only.  A
-    day that was written but not recorded (an interrupted run) is pending
-    again and redone in full.  With unchanged inputs a second call finds no
-    pending day and writes nothing.  The list of days is small and bounded
-    by the calendar, so it is collected to drive the loop.
+    The logs are read once for all days, however many are pending.  Days that
+    were written but not recorded (an interrupted run) are pending again and
+    redone in full.  With unchanged inputs a second call finds no pending day
+    and writes nothing.
     """
     todo = pending_days(requests, metadata, read_completion(spark, completion_path), start_day, require_metadata)
-    return _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions)
+    return _reduce_pending(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions)
 
 
-def _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions) -> list:
-    days = sorted(r.log_day for r in todo.select("log_day").collect())
-    for day in days:
-        replace_day(spark, out_root, requests, metadata, day, max_count, partitions)
-        record_complete(spark, completion_path, day)
+def _reduce_pending(spark, todo, requests, metadata, out_root, completion_path, max_count, partitions) -> list:
+    days = sorted(r.log_day for r in todo.select("log_day").collect())  # as many as the calendar has
+    if days:
+        reduce_days(requests, metadata, out_root, days, max_count, partitions)
+        record_complete(spark, completion_path, *days)
+    return days
+
+
+def reduce_pending_files(
+    spark: SparkSession,
+    requests_path: str,
+    metadata_path: str,
+    out_root: str,
+    completion_path: str,
+    start_day: str = START_DAY,
+    max_count: int = 10000,
+    partitions: int | None = None,
+) -> list:
+    """The same catch-up from raw delimited logs kept in ``log_day=...`` folders.
+
+    The names of the folders tell which days are pending, and only their files are read.
+    """
+    first = F.lit(start_day).cast("date")
+    todo = delimited_days(spark, requests_path).join(delimited_days(spark, metadata_path), "log_day").where(F.col("log_day") >= first)
+    todo = todo.join(read_completion(spark, completion_path), "log_day", "left_anti")
+    days = sorted(r.log_day for r in todo.collect())
+    if days:
+        requests, metadata = read_requests(spark, requests_path, days), read_metadata(spark, metadata_path, days)
+        with cached(filter_requests(requests).select(*REQUEST_CORE_COLUMNS)) as kept:
+            reduce_days(kept, metadata, out_root, days, max_count, partitions)
+        record_complete(spark, completion_path, *days)
     return days
 
 
@@ -173,21 +185,14 @@ def reduce_pending_lines(
     """
     todo = pending_log_days(lines, read_completion(spark, completion_path), start_day)
     files = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_DAY_FILES)
-    requests, metadata = parse_request_lines(lines), parse_metadata_lines(lines)
-    return _reduce_days(spark, todo, requests, metadata, out_root, completion_path, max_count, files)
-
-
-def read_days(spark: SparkSession, out_root: str, days) -> DataFrame:
-    """The reduced rows of ``days`` under ``out_root``, with ``log_day``."""
-    if not days:
-        return spark.createDataFrame([], DAY_REDUCED_SCHEMA)
-    paths = [day_location(out_root, d) for d in days]
-    return spark.read.option("basePath", output_location(out_root)).schema(DAY_REDUCED_SCHEMA).parquet(*paths)
+    requests = filter_requests(parse_request_lines(lines)).select(*REQUEST_CORE_COLUMNS)
+    with cached(requests.join(F.broadcast(todo), "log_day", "left_semi")) as kept:
+        return _reduce_pending(spark, todo, kept, parse_metadata_lines(lines), out_root, completion_path, max_count, files)
 
 
-def read_reduced(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every day of the reduced output under ``out_root``, with ``log_day``."""
-    return spark.read.schema(DAY_REDUCED_SCHEMA).parquet(output_location(out_root))
+def read_reduced(spark: SparkSession, out_root: str, days=None) -> DataFrame:
+    """The reduced output of ``days``, or of every day, under ``out_root``, with ``log_day``."""
+    return read_days(spark, out_root, DAY_REDUCED_SCHEMA, days)
 
 
 def output_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.plans.audiences import SHARED_ID
-from logloom.plans.daily import day_location, read_reduced
-from logloom.plans.reduction import consumer_layout
-from logloom.sources.sinks import write_parquet
+from logloom.plans.daily import day_layout, read_reduced
+from logloom.sources.days import among, empty_replaced, replace_days
 from logloom.sources.tables import materialize
 
 
@@ -25,18 +24,17 @@ def erase_consumers(spark: SparkSession, root: str, consumers: DataFrame, partit
 
     Ids match whatever their case and outer spaces.  The id that untracked
     devices share is never erased.  Other days' files stay untouched.  A day's
-    remaining rows are computed in full before its old files go.  Returns the
-    rewritten days; a second run finds none.
+    remaining rows are written in full before its old ones go, and no replaced
+    file keeps its rows.  Returns the rewritten days; a second run finds none.
     """
     listed = materialize(consumers.select(plain_id(F.col("consumer_id")).alias("erased")).where(F.col("erased") != SHARED_ID).distinct())
     stored = read_reduced(spark, root)
     match = plain_id(F.col("consumer_id")) == F.col("erased")
     days = [r.log_day for r in stored.join(listed, match, "left_semi").select("log_day").distinct().collect()]
-    for day in days:
-        own = stored.where(F.col("log_day").eqNullSafe(F.lit(day).cast("date")))
-        rest = materialize(own.join(listed, match, "left_anti").drop("log_day"))
-        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        write_parquet(consumer_layout(rest, partitions), day_location(root, folder), force=True)
+    if days:
+        replace_days(day_layout(stored.where(among(F.col("log_day"), days)).join(listed, match, "left_anti"), partitions), root, days)
+    else:
+        empty_replaced(spark, root, stored.schema)
     return days
 
 

@@ -8,8 +8,9 @@ from logloom.functions.text import split_words
 from logloom.functions.time import epoch_seconds
 from logloom.operators.requests import filter_requests
 from logloom.plans import daily
+from logloom.sources.days import is_missing
 from logloom.sources.sinks import output_location
-from logloom.streaming.sources import is_missing, read_partials, run_partials
+from logloom.streaming.sources import read_partials, run_partials
 
 
 def word_counts(lines: DataFrame, col: str = "line") -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.sources.days import read_or_empty
+
 BATCH = "_batch"
 
 
@@ -31,16 +32,6 @@ def run_partials(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame],
     stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """Whether a read failed because nothing has been written yet."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def read_partials(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
     """The summaries of all batches so far, to be merged by the reader."""
-    try:
-        return spark.read.schema(schema).parquet(out_path)
-    except AnalysisException as err:
-        if is_missing(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, out_path, schema)

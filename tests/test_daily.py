@@ -1,13 +1,18 @@
 import datetime
+import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.plans import daily
 from logloom.schemas import METADATA_SCHEMA, REQUEST_SCHEMA
+from logloom.sources import days
+from logloom.sources.delimited import read_requests
 from tests.conftest import assert_matches_sql, data_root
 
 
@@ -57,12 +62,11 @@ def test_replace_day_leaves_other_days(spark, workdir):
     requests = _requests(spark, [(D1, "a", "r1"), (D2, "a", "r2"), (D3, "b", "r3")])
     metadata = _metadata(spark, [])
     out = os.path.join(workdir, "out")
-    for d in (D1, D2, D3):
-        daily.replace_day(spark, out, requests, metadata, d)
-    before = {d: sorted(os.listdir(os.path.join(out, f"log_day={d}"))) for d in (D1, D3)}
+    folders = {d: daily.replace_day(spark, out, requests, metadata, d) for d in (D1, D2, D3)}
+    before = {d: sorted(os.listdir(folders[d])) for d in (D1, D3)}
     empty = requests.where(F.col("log_day") != F.lit(D2).cast("date"))
     daily.replace_day(spark, out, empty, metadata, D2)
-    assert {d: sorted(os.listdir(os.path.join(out, f"log_day={d}"))) for d in (D1, D3)} == before
+    assert {d: sorted(os.listdir(folders[d])) for d in (D1, D3)} == before
     rows = sorted((str(r.log_day), r.request_id) for r in daily.read_reduced(spark, out).collect())
     assert rows == [(D1, "r1"), (D3, "r3")]
     daily.replace_day(spark, out, requests, metadata, D2)
@@ -103,16 +107,58 @@ def test_each_consumer_lies_in_one_sorted_file(spark, workdir):
         assert rows == sorted(rows)
 
 
-def test_a_failed_rewrite_keeps_the_old_day(spark, workdir):
+def test_a_failed_rewrite_keeps_the_old_day(spark, workdir, monkeypatch):
     root = os.path.join(data_root(), "odd")
     requests, metadata = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("ad_requests", "request_metadata"))
     out = os.path.join(workdir, "out")
-    target = daily.replace_day(spark, out, requests, metadata, DAY)
-    before = spark.read.parquet(target).count()
+    daily.replace_day(spark, out, requests, metadata, DAY)
+    before = sorted(map(repr, daily.read_reduced(spark, out).collect()))
+    assert before
     broken = requests.withColumn("request_id", F.raise_error(F.lit("made to fail")).cast("string"))
     with pytest.raises(Exception, match="made to fail"):
         daily.replace_day(spark, out, broken, metadata, DAY)
-    assert spark.read.parquet(target).count() == before > 0
+    assert sorted(map(repr, daily.read_reduced(spark, out).collect())) == before
+
+    def stop(*_):
+        raise OSError("stopped after the rows were written")
+
+    # Made to stop between the rows and the table that makes them valid, then before the old rows are emptied.
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, *a, **k: stop() if path.endswith("_valid") else write(writer, path, *a, **k))
+    with pytest.raises(OSError):
+        daily.replace_day(spark, out, requests.limit(0), metadata, DAY)
+    monkeypatch.undo()
+    assert sorted(map(repr, daily.read_reduced(spark, out).collect())) == before
+    monkeypatch.setattr(days, "empty_replaced", stop)
+    with pytest.raises(OSError):
+        daily.replace_day(spark, out, requests.limit(0), metadata, DAY)
+    monkeypatch.undo()
+    assert daily.read_reduced(spark, out).count() == 0
+    days.empty_replaced(spark, out, daily.DAY_REDUCED_SCHEMA)
+    files = glob.glob(f"{out}/**/*.parquet", recursive=True)
+    assert sum(pq.read_metadata(f).num_rows for f in files if "_valid" not in f) == 0
+
+
+def test_pending_days_of_files_are_read_alone_and_once(spark, workdir):
+    header, meta = "|".join(f.name for f in REQUEST_SCHEMA.fields), "request_time|request_id|user_agent|bid_id|iab_category"
+
+    def request(day, consumer, rid):
+        values = dict(request_time=f"{day} 10:00:00.000 +0000", consumer_id=consumer, request_id=rid, request_source=4, consumer_id_method=150)
+        return "|".join(str(values.get(f.name, "")) for f in REQUEST_SCHEMA.fields)
+
+    # Made-up logs: day 3 has no metadata folder.
+    for log, day, lines in [("r", D1, [header, request(D1, "a", "r1")]), ("r", D2, [header, request(D2, "a", "r2")]), ("r", D3, [header, request(D3, "b", "r3")]),
+                            ("m", D1, [meta, "|r1|||IAB1"]), ("m", D2, [meta, "|r2|||IAB2", "|r1|||IAB7"])]:
+        os.makedirs(f"{workdir}/{log}/log_day={day}")
+        with open(f"{workdir}/{log}/log_day={day}/part.psv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    paths = f"{workdir}/r", f"{workdir}/m", f"{workdir}/out", f"{workdir}/done"
+    assert [str(d) for d in daily.reduce_pending_files(spark, *paths, start_day=D1)] == [D1, D2]
+    got = sorted((str(r.log_day), r.request_id, r.iab_category) for r in daily.read_reduced(spark, paths[2]).collect())
+    assert got == [(D1, "r1", "IAB1"), (D2, "r2", "IAB2")]
+    assert daily.reduce_pending_files(spark, *paths, start_day=D1) == []
+    plan = read_requests(spark, paths[0], [datetime.date.fromisoformat(D2)])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*log_day", plan)
 
 
 def test_catch_up_from_raw_lines(spark, workdir):

@@ -132,6 +132,15 @@ def test_load_accounts_for_every_line(spark, workdir, scale):
         files.load_log_files(lines, workdir)
 
 
+def test_only_spaces_make_a_line_blank(spark, workdir):
+    path = "logs/requests_metadata/log_day=2024-01-02/a.psv"
+    texts = ["header", "", "   ", "\t", "a|b|c|d|e", "a|b", None]  # made-up lines
+    lines = spark.createDataFrame([(path, i + 1, t) for i, t in enumerate(texts)] + [("elsewhere", 2, "x")], "path string, line_no long, line string")
+    [row] = files.load_log_files(lines, workdir).collect()
+    assert tuple(row) == (path, datetime.date(2024, 1, 2), 7, 3, 2, 1)
+    assert {r.line for r in spark.read.parquet(f"{workdir}/rejected").collect()} == {"\t", "a|b"}
+
+
 def test_delimited_line_rules(spark):
     lines = [("logs/x/log_day=2024-01-02/a.psv", i + 1, t) for i, t in enumerate(SAMPLE.split("\n"))]
     df = spark.createDataFrame(lines, "path string, line_no long, line string")

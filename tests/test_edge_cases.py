@@ -199,12 +199,9 @@ def test_cached_releases_on_exit(spark):
     assert not df.is_cached
 
 
-def test_spread_narrow_input_only_when_worth_it(spark):
-    narrow = spark.range(1000).coalesce(1)
-    assert spread_narrow_input(narrow, min_partitions=4, min_bytes=0).rdd.getNumPartitions() == 4
-    assert spread_narrow_input(narrow, min_partitions=4, min_bytes=1 << 40).rdd.getNumPartitions() == 1
-    wide = spark.range(1000).repartition(6)
-    assert spread_narrow_input(wide, min_partitions=4, min_bytes=0).rdd.getNumPartitions() == 6
+def test_only_narrow_input_is_spread(spark):
+    assert spread_narrow_input(spark.range(1000).coalesce(1), min_partitions=4).rdd.getNumPartitions() == 4
+    assert spread_narrow_input(spark.range(1000).repartition(6), min_partitions=4).rdd.getNumPartitions() == 6
 
 
 def test_text_after_a_valid_value_makes_it_null(spark):

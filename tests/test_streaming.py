@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.functions.time import epoch_seconds
-from logloom.plans import consumers, reduction, stages, streams, words
+from logloom.plans import consumers, daily, reduction, stages, streams, words
 from logloom.streaming import jobs
 from logloom.streaming.sources import stream_table
 from tests.conftest import assert_same_rows, data_root, rows_of
@@ -95,7 +95,7 @@ def test_stream_reduction_resumes_and_emits_each_day_once(spark, workdir):
     assert not set(first) & set(second)
     assert jobs.run_stream_reduction(spark, req(), meta(), work, close_all=True) == []
     assert jobs.rows_after_close(spark, work).count() == 0
-    got = spark.read.parquet(os.path.join(work, "reduced"))
+    got = daily.read_reduced(spark, os.path.join(work, "reduced"))
     assert_same_rows(rows_of(got.select(*got.columns)), rows_of(reduction.reduce_requests_by_day_tables(spark, root).select(*got.columns)))
 
 
@@ -170,7 +170,7 @@ def test_rows_after_a_day_closed_are_reported(spark, workdir):
     pq.write_table(day.slice(100, 100), os.path.join(src, "b.parquet"))
     assert jobs.run_stream_reduction(spark, stream(), meta(), work, close_all=True) == [days[0]]
     kept = lambda rows: sum(s == 4 and m == 150 for s, m in zip(rows["request_source"].to_pylist(), rows["consumer_id_method"].to_pylist()))
-    assert spark.read.parquet(f"{work}/reduced").select("request_id").distinct().count() > 0.9 * kept(day.slice(0, 200))
+    assert daily.read_reduced(spark, f"{work}/reduced").select("request_id").distinct().count() > 0.9 * kept(day.slice(0, 200))
     pq.write_table(day.slice(200), os.path.join(src, "c.parquet"))
     assert jobs.run_stream_reduction(spark, stream(), meta(), work, close_all=True) == []
     assert jobs.rows_after_close(spark, work).count() == kept(day.slice(200))
