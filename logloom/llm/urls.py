@@ -7,6 +7,8 @@ judge the remaining pages.  Mined rules are filed under one of their tokens, so
 a page meets only rules that it can match.
 """
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +60,46 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(domain, folders, ending, fields))
 
 
+def known_tokens(tokens: str, named: list[str]) -> Column:
+    """Those of ``tokens`` that are among ``named``, in order."""
+    return F.array_sort(F.array_intersect(tokens, F.array(*map(F.lit, sorted(named))).cast("array<string>")))
+
+
+def telling_tokens(labelled: DataFrame, least: int) -> list[str]:
+    """Tokens of at least ``least`` rows that say something others don't.
+
+    A token goes where all its rows hold another token that speaks at least as
+    clearly for the verdict which the token itself is mostly found with.  So of tokens
+    that always come together, such as the folders of one deep path, one stays.
+    Without this, every subset of them would make a rule.
+    """
+    blocked = F.count_if(F.col("verdict") == "block")
+    counts = labelled.select("verdict", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), blocked.alias("blocked"))
+    counts = materialize(counts.where(F.col("n") >= least).withColumn("for", F.greatest("blocked", F.col("n") - F.col("blocked"))))
+    frequent = [row.token for row in counts.select("token").collect()]  # each in a given share of the rows
+    pairs = labelled.select(known_tokens("tokens", frequent).alias("tokens")).select(F.explode("tokens").alias("token"), "tokens")
+    pairs = pairs.select("token", F.explode("tokens").alias("other")).groupBy("token", "other").agg(F.count(F.lit(1)).alias("both"))
+    others = counts.select(F.col("token").alias("other"), F.col("n").alias("other_n"), F.col("blocked").alias("other_blocked"))
+    implied = pairs.join(counts, "token").where((F.col("both") == F.col("n")) & (F.col("token") != F.col("other"))).join(others, "other")
+    same_verdict = F.when(F.col("blocked") == F.col("for"), F.col("other_blocked")).otherwise(F.col("other_n") - F.col("other_blocked"))
+    clearer = same_verdict * F.col("n") >= F.col("for") * F.col("other_n")
+    first = (F.col("other_n") > F.col("n")) | (F.col("other") < F.col("token"))  # of tokens with the same rows the first stays
+    needless = {row.token for row in implied.where(clearer & first).select("token").distinct().collect()}
+    return [token for token in frequent if token not in needless]
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """``(tokens, verdict, confidence, support)`` of token combinations that go with a verdict.
 
     ``labelled`` has tokens and verdict.  Only combinations in at least the
-    share ``support`` of its rows count, which also bounds their number.
+    share ``support`` of its rows, and in two of them, count, and only of
+    :func:`telling_tokens`.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    rows = labelled.count()
+    least = max(2, math.ceil(support * rows))
+    baskets = labelled.select(F.concat(known_tokens("tokens", telling_tokens(labelled, least)), F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
+    # Half a row less than the least keeps rounding from raising it.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(rows, 1)), minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
     return rules.select(F.col("antecedent").alias("tokens"), F.substring(F.element_at("consequent", 1), 9, 99).alias("verdict"), "confidence", "support")
 
@@ -79,7 +113,7 @@ def judge(pages: DataFrame, mined: DataFrame) -> DataFrame:
     named = [row[0] for row in mined.select(F.explode("tokens")).distinct().collect()]  # each in a given share of the labelled rows
     if not named:
         return pages.withColumn("mined_verdict", F.lit(None).cast("string"))
-    pages = pages.withColumn("_known", F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, sorted(named))))))
+    pages = pages.withColumn("_known", known_tokens("tokens", named))
     index = mined.select(F.array_min("tokens").alias("_token"), F.col("tokens").alias("_needed"), "verdict", "confidence", "support")
     profiles = pages.select("_known").distinct()
     best = F.max(F.struct("confidence", "support", F.size("_needed").alias("size"), "verdict"))
@@ -95,10 +129,15 @@ def judge(pages: DataFrame, mined: DataFrame) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by its URL; ``rule`` names the given rule that decided, if one did."""
+    """Allow or block every page by its URL; ``rule`` names the given rule that decided, if one did.
+
+    Of mined rules that fit, the most confident one decides, then the best
+    supported and the longest; ``block`` wins what is still a tie.  Repeated rows are judged
+    alike, and long URLs cost no more than their tokens.
+    """
     host, path = host_and_path(F.col("url"))
     pages = load_table(spark, root, "pages").select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), RULES)
     pages = pages.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
-    mined = mine_rules(pages.where(F.col("verdict").isNotNull()))
+    mined = mine_rules(materialize(pages.where(F.col("verdict").isNotNull()).select("tokens", "verdict")))
     return judge(pages, mined).select("page_id", "host", "path", "rule", F.coalesce("verdict", "mined_verdict", F.lit(DEFAULT)).alias("verdict"))
