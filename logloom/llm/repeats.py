@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import bytestext as bt
@@ -323,11 +323,38 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: in
     return cuts.select("row", "cut.kept", "cut.n_spans")
 
 
+def covered_bytes(spans: Column) -> Column:
+    """How many bytes an array of ``(start, stop)`` covers; overlaps count once."""
+
+    def add(state: Column, span: Column) -> Column:
+        begin = F.greatest(span["start"], state["reach"])
+        return F.struct((state["covered"] + F.greatest(span["stop"] - begin, F.lit(0))).alias("covered"), F.greatest(span["stop"], state["reach"]).alias("reach"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("covered"), F.lit(0).cast("long").alias("reach"))
+    return F.aggregate(F.array_sort(spans), nothing, add, lambda state: state["covered"])
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What removing repeated passages leaves of every document."""
-    kept = without_repeats(load_table(spark, root, "documents").select("doc_id", "text"))
+    """What removing repeated passages of 400 bytes leaves of every document.
+
+    ``n_quoted`` counts the bytes in passages of 51 words that also stand
+    elsewhere, which may be shorter and then stay.
+    """
+    documents = load_table(spark, root, "documents").select("doc_id", "text")
+    kept = without_repeats(documents)
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("ref"), F.coalesce("text", F.lit("")).alias("text"))
+    quoted = repeated_spans(texts, REPEAT_WORDS, min(REPEAT_WORDS, ANCHOR_WORDS), words=True).groupBy("ref")
+    quoted = quoted.agg(covered_bytes(F.collect_set(F.struct("start", "stop"))).alias("n_quoted"))
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    return kept.select("row.doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = kept.select(
+        F.xxhash64("row.doc_id", "row.text").alias("ref"),
+        "row.doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    return left.join(quoted, "ref", "left").select(*left.columns[1:], F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"))
 
 
 def documents_without_repeats(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

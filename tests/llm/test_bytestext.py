@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from logloom.llm import bytestext as bt
+from logloom.llm import jaccard, packing
 
 TEXTS = st.lists(st.none() | st.text(alphabet="aB é\t\n漢.", max_size=30), max_size=8)
 
@@ -46,3 +48,16 @@ def test_sliced_column_and_ranges():
     data, offsets = bt.utf8_buffer(column)
     assert bytes(data[offsets[0] : offsets[-1]]) == b"a bc"
     assert bt.ranges(np.array([5, 1, 9]), np.array([2, 0, 3])).tolist() == [5, 6, 9, 10, 11]
+
+
+def test_crafted_long_words_stay_apart(documents):
+    """Two different words of 1,024 letters, made so that their sums agree under any odd base."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    texts = ["".join("ab"[s ^ flip] for s in signs) for flip in (0, 1)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    first, second = bt.Fingerprints(data).of(np.array([0, 1024]), np.array([1024, 2048]))
+    assert first != second
+    rows = packing.pack(documents(texts), packing.tokenizer_path()).collect()
+    expected = [Tokenizer.from_file(packing.tokenizer_path()).encode(t, add_special_tokens=False).ids + [packing.END_ID] for t in texts]
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in sorted(rows, key=lambda r: r.doc_id)] == expected
+    assert len({r.component_id for r in jaccard.near_duplicates(documents(texts)).collect()}) == 2
