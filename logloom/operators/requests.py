@@ -31,6 +31,7 @@ def attach_metadata(
     on: str = "request_id",
     columns=("iab_category",),
     group=(),
+    bucketed: bool = False,
 ) -> DataFrame:
     """Left outer equi join to a projection of the metadata log.
 
@@ -38,7 +39,12 @@ def attach_metadata(
     (duplicates multiply) or one row with nulls.  Nothing is deduplicated.
     ``group`` adds equality columns, such as the log day.  Null-key rows are
     spread across partitions rather than hashed into one
-    (:func:`logloom.operators.joins.left_join_spread_nulls`).
+    (:func:`logloom.operators.joins.left_join_spread_nulls`).  Where both
+    sides are tables ``bucketed`` by ``on``
+    (:func:`logloom.sources.tables.store_bucketed`), rows already lie where they
+    match, and neither side is shuffled.
     """
     right = meta.select(*group, on, *columns)
+    if bucketed:
+        return df.join(right, [*group, on], "left").select(*df.columns, *columns)
     return left_join_spread_nulls(df, right, on, group)

@@ -32,19 +32,21 @@ def reduce_requests(
     max_count: int = 10000,
     by_day: bool = False,
     carry=(),
+    bucketed: bool = False,
 ) -> DataFrame:
     """The 15 reduced columns for one run of requests.
 
     With ``by_day`` every ``log_day`` is its own run: the limit is counted
     per day, a metadata row joins only requests of its own day, and
     ``log_day`` is kept as a 16th column.  ``carry`` names further request
-    columns to keep after the reduced ones.
+    columns to keep after the reduced ones.  ``bucketed`` says that both logs
+    are tables bucketed by request_id, which saves shuffling them.
     """
     day = ("log_day",) if by_day else ()
     kept = filter_requests(requests, source, id_method)
     projected = project_requests(kept, extra=(*day, *carry))
     remaining = drop_heavy_keys(projected, "consumer_id", max_count, group=day)
-    enriched = attach_metadata(remaining, metadata, group=day)
+    enriched = attach_metadata(remaining, metadata, group=day, bucketed=bucketed)
     return project_output(enriched, extra=(*day, *carry))
 
 

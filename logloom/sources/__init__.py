@@ -10,12 +10,13 @@ from logloom.sources.delimited import (
     read_requests,
 )
 from logloom.sources.sinks import write_counts, write_parquet
-from logloom.sources.tables import load_table, scratch_path
+from logloom.sources.tables import load_table, scratch_path, store_bucketed
 from logloom.sources.text import read_lines
 
 __all__ = [
     "load_table",
     "scratch_path",
+    "store_bucketed",
     "read_delimited",
     "read_requests",
     "read_metadata",

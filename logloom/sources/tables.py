@@ -10,6 +10,16 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def store_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` under ``path``, dealt into ``buckets`` by ``key``, and return it.
+
+    Tables with equally many buckets join on ``key`` without a shuffle.  An
+    existing table is an error.  One task writes each bucket.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables, as the session names it.
 

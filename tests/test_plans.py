@@ -1,11 +1,12 @@
 """Physical-plan properties that matter at scale."""
 
 import os
+import uuid
 
 import pytest
 
 from logloom.plans import consumers, quality, reduction, stages, words
-from logloom.sources.tables import load_table
+from logloom.sources.tables import load_table, store_bucketed
 from tests.conftest import data_root
 
 
@@ -86,3 +87,20 @@ def test_select_day_reads_one_partition(spark, workdir):
     plan = plan_of(day)
     assert "PartitionFilters: [isnotnull(log_day" in plan and "2026-03-09" in plan
     assert day.count() == requests.where("log_day = DATE'2026-03-09'").count()
+
+
+def test_bucketed_logs_join_without_a_shuffle(spark, workdir):
+    root = os.path.join(data_root(), "odd")
+    name = f"logs_{uuid.uuid4().hex[:8]}"
+    logs = [store_bucketed(load_table(spark, root, t), f"{name}_{t}", f"{workdir}/{t}", "request_id", 4) for t in ("ad_requests", "request_metadata")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reduced = reduction.reduce_requests(*logs, bucketed=True)
+        plan = reduced._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(repr, reduced.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for t in ("ad_requests", "request_metadata"):
+            spark.sql(f"DROP TABLE {name}_{t}")
+    assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
+    assert rows == sorted(map(repr, reduction.reduce_requests_tables(spark, root).collect())) != []
