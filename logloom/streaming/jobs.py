@@ -10,7 +10,7 @@ from logloom.operators.requests import filter_requests
 from logloom.plans import daily
 from logloom.sources.days import is_missing
 from logloom.sources.sinks import output_location
-from logloom.streaming.sources import read_partials, run_partials
+from logloom.streaming.sources import read_summaries, run_summaries
 
 
 def word_counts(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -35,24 +35,33 @@ def first_sightings(requests: DataFrame) -> DataFrame:
     )
 
 
+def sum_words(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def sum_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy("window_start", "consumer_id").agg(F.sum("requests").alias("requests"))
+
+
+def earliest_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("consumer_id").agg(F.min("first_log_day").alias("first_log_day"), F.min("first_seen").alias("first_seen"))
+
+
 def run_word_count(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_partials(lines, word_counts, out, checkpoint)
-    parts = read_partials(spark, out, "word string, count bigint")
-    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+    run_summaries(lines, word_counts, sum_words, out, checkpoint)
+    return read_summaries(spark, out, "word string, count bigint", sum_words)
 
 
 def run_requests_per_minute(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
     """Requests and distinct consumers per minute of all input so far, in whatever order it arrived."""
-    run_partials(requests, minute_requests, f"{root}/minutes", f"{root}/_ck_minutes")
-    parts = read_partials(spark, f"{root}/minutes", "window_start timestamp, consumer_id string, requests bigint")
-    pairs = parts.groupBy("window_start", "consumer_id").agg(F.sum("requests").alias("requests"))
+    run_summaries(requests, minute_requests, sum_minutes, f"{root}/minutes", f"{root}/_ck_minutes")
+    pairs = read_summaries(spark, f"{root}/minutes", "window_start timestamp, consumer_id string, requests bigint", sum_minutes)
     return pairs.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.count("consumer_id").alias("consumers"))
 
 
 def run_first_sightings(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_partials(requests, first_sightings, out, checkpoint)
-    parts = read_partials(spark, out, "consumer_id string, first_log_day date, first_seen bigint")
-    return parts.groupBy("consumer_id").agg(F.min("first_log_day").alias("first_log_day"), F.min("first_seen").alias("first_seen"))
+    run_summaries(requests, first_sightings, earliest_sightings, out, checkpoint)
+    return read_summaries(spark, out, "consumer_id string, first_log_day date, first_seen bigint", earliest_sightings)
 
 
 def land(stream: DataFrame, out: str, checkpoint: str, partition_by=("log_day",), available_now: bool = True):

@@ -4,11 +4,12 @@ import pyarrow as pa
 import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logloom.functions.time import epoch_seconds
 from logloom.plans import consumers, daily, reduction, stages, streams, words
-from logloom.streaming import jobs
+from logloom.streaming import jobs, sources
 from logloom.streaming.sources import stream_table
 from tests.conftest import assert_same_rows, data_root, rows_of
 
@@ -85,6 +86,34 @@ def test_stream_word_count_resumes_without_double_counting(spark, workdir):
     assert sorted(rows_of(state)) == [("a", 2), ("b", 2), ("c", 1)]
 
 
+def test_batches_merge_in_levels_and_a_stop_while_merging_counts_nothing_twice(spark, workdir):
+    src, out, ck = (os.path.join(workdir, x) for x in ("in", "out", "ck"))
+    os.makedirs(src)
+    stream = lambda: spark.readStream.schema("path string, line_no long, line string").option("maxFilesPerTrigger", 1).parquet(src)
+    stops = [5]  # merges until the made-up failure, which strikes the second level
+
+    def merge(counts):
+        stops[0] -= 1
+        if stops[0] == 0:
+            raise RuntimeError("stopped while merging")
+        return jobs.sum_words(counts)
+
+    for batch in range(18):
+        _drop_file(src, f"{batch:02}.parquet", [("p", 1, f"all w{batch}")] if batch % 5 else [])
+    with pytest.raises(StreamingQueryException):
+        sources.run_summaries(stream(), jobs.word_counts, merge, out, ck)
+    read = lambda: dict(rows_of(sources.read_summaries(spark, out, "word string, count bigint", jobs.sum_words)))
+    full = [b for b in range(16) if b % 5]
+    assert read() == {"all": len(full), **{f"w{b}": 1 for b in full}}
+    sources.run_summaries(stream(), jobs.word_counts, merge, out, ck)
+    full = [b for b in range(18) if b % 5]
+    assert read() == {"all": len(full), **{f"w{b}": 1 for b in full}}
+    folders = [f for f, _, files in os.walk(out) if any(x.endswith(".parquet") for x in files)]
+    assert len(folders) == 4 + 4 + 1  # 18 batches fill two levels of four and begin a third
+    valid = sources.read_summaries(spark, out, "word string, count bigint", lambda rows: rows)
+    assert valid.where("word = 'all'").count() <= 3
+
+
 def test_stream_reduction_resumes_and_emits_each_day_once(spark, workdir):
     root = os.path.join(data_root(), "odd")
     work = os.path.join(workdir, "reduce")
