@@ -1,13 +1,16 @@
 """Nearest neighbours by multi-index hashing of learned binary codes.
 
-Vectors are centred, rotated and cut to their signs, with a rotation learned so
-that signs lose little.  A code splits into substrings, each with its own
-table.  Codes within a Hamming radius differ in some substring by no more than
-the radius over the number of substrings, so looking up all such substrings
-finds every one of them.  The found vectors are then ranked by true distance.
+Vectors are centred, rotated and cut to their signs, with rotations learned so
+that signs lose little.  A code of 512 bits splits into 32 substrings, each with
+its own table.  Looking up a substring and all that differ from it in up to
+``flips`` bits finds every code within ``32 * (flips + 1) - 1`` bits, since some
+substring must differ by no more than the average, and most codes well beyond.
+A sample tells how many flips and which search radius reach the true
+neighbours.  What is found within the radius is ranked by true distance.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -19,91 +22,120 @@ from logloom.llm import bytestext as bt
 from logloom.sources.tables import load_table
 
 NEIGHBOURS = 10
-SUBSTRING_BITS = 8
+CODE_BITS = 512
+SUBSTRING_BITS = 16
 SAMPLE_ROWS = 8_192
-# Share of a sample's true neighbours that the radius has to reach.
-REACH = 0.98
-SHARD_ROWS = 200_000
-QUERY_ROWS = 20_000
+# Shares of a sample's true neighbours that the tables have to find and the radius has to hold.
+FOUND, HELD = 0.95, 0.98
+# A shard's tables take about 400 bytes a row; smaller ones than the second figure don't repay their lookups.
+SHARD_ROWS, MIN_SHARD_ROWS = 200_000, 8_192
 
 
 @dataclass(frozen=True)
 class Codes:
-    """A learned map from vectors to binary codes, and the search radius in bits."""
+    """A learned map from vectors to binary codes, the bits to flip in a substring and the search radius in bits."""
 
     centre: np.ndarray
     rotation: np.ndarray
-    radius: int
+    flips: int = 0
+    radius: int = 0
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        return np.packbits((vectors - self.centre) @ self.rotation > 0, axis=1)
+        return np.packbits((vectors - self.centre) @ self.rotation > 0, axis=1).view(np.uint16)
 
 
 def learn_codes(sample: np.ndarray, k: int = NEIGHBOURS, rounds: int = 30) -> Codes:
-    """Alternate between signs and the rotation that fits them best; then measure the radius.
+    """Alternate between signs and the rotation that fits them best, from several starts; then measure flips and radius.
 
-    The neighbours within a sample are farther off than those among all rows, so the radius errs on the wide side.
+    The neighbours within a sample are farther off than those among all rows, so both err on the wide side.
     """
-    centre = sample.mean(axis=0)
+    centre, draw, rotations = sample.mean(axis=0), np.random.default_rng(7), []
     centred = sample - centre
     _, axes = np.linalg.eigh(centred.T @ centred)
-    rotation = axes @ np.linalg.qr(np.random.default_rng(7).normal(size=axes.shape))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(centred.T @ np.where(centred @ rotation > 0, 1.0, -1.0))
-        rotation = left @ right
-    codes = Codes(centre, rotation, 0)
+    for _ in range(-(-CODE_BITS // len(centre))):
+        rotation = axes @ np.linalg.qr(draw.normal(size=axes.shape))[0]
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(centred.T @ np.where(centred @ rotation > 0, 1.0, -1.0))
+            rotation = left @ right
+        rotations.append(rotation)
+    codes = Codes(centre, np.hstack(rotations)[:, :CODE_BITS])
     packed, probes = codes.encode(sample), min(len(sample), 256)
     distances = (sample**2).sum(axis=1) - 2 * sample[:probes] @ sample.T
     distances[np.arange(probes), np.arange(probes)] = np.inf
     nearest = np.argsort(distances, axis=1)[:, : min(k, len(sample) - 1)]
-    bits = np.bitwise_count(packed[:probes, None] ^ packed[nearest]).sum(axis=2) if nearest.size else np.zeros(1)
-    return Codes(centre, rotation, int(np.ceil(np.quantile(bits, REACH))))
+    if not nearest.size:
+        return codes
+    bits = np.bitwise_count(packed[:probes, None] ^ packed[nearest])
+    reach = lambda x, share: int(np.quantile(x, share, method="higher"))
+    return replace(codes, flips=reach(bits.min(axis=2), FOUND), radius=reach(bits.sum(axis=2), HELD))
 
 
 class MultiIndex:
     """One table per substring over the codes of some vectors."""
 
-    def __init__(self, packed: np.ndarray, radius: int):
+    def __init__(self, packed: np.ndarray, flips: int, radius: int):
         self.packed, self.radius = packed, radius
-        self.orders = [np.argsort(column, kind="stable") for column in packed.T]
-        self.cuts = [np.searchsorted(column[order], np.arange(257)) for column, order in zip(packed.T, self.orders)]
-        reach = min(radius // packed.shape[1], SUBSTRING_BITS)
-        self.flips = np.array([sum(1 << b for b in bits) for n in range(reach + 1) for bits in combinations(range(SUBSTRING_BITS), n)])
+        self.order = np.concatenate([np.argsort(column, kind="stable").astype(np.int32) for column in packed.T])
+        sizes = [np.bincount(column, minlength=1 << SUBSTRING_BITS) for column in packed.T]
+        self.cuts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        self.tables = np.arange(packed.shape[1])[:, None] << SUBSTRING_BITS
+        self.masks = np.array([sum(1 << b for b in bits) for n in range(flips + 1) for bits in combinations(range(SUBSTRING_BITS), n)])
 
     def within(self, code: np.ndarray, at_least: int) -> np.ndarray:
-        """All codes within the radius; where they are fewer than ``at_least``, the nearest so many."""
+        """The codes found within the radius; where they are fewer than ``at_least``, the nearest so many of all."""
+        keys = (self.tables + (code.astype(np.int64)[:, None] ^ self.masks)).ravel()
         found = np.zeros(len(self.packed), bool)
-        for value, order, cuts in zip(code.tolist(), self.orders, self.cuts):
-            keys = value ^ self.flips
-            found[order[bt.ranges(cuts[keys], cuts[keys + 1] - cuts[keys])]] = True
+        found[self.order[bt.ranges(self.cuts[keys], self.cuts[keys + 1] - self.cuts[keys])]] = True
         candidates = np.flatnonzero(found)
-        candidates = candidates[np.bitwise_count(self.packed[candidates] ^ code).sum(axis=1) <= self.radius]
-        if len(candidates) >= min(at_least, len(self.packed)):
+        candidates = candidates[_distance(self.packed[candidates], code) <= self.radius]
+        at_least = min(at_least, len(self.packed))
+        if len(candidates) >= at_least:
             return candidates
-        bits = np.bitwise_count(self.packed ^ code).sum(axis=1)
-        return np.flatnonzero(bits <= np.partition(bits, min(at_least, len(bits)) - 1)[min(at_least, len(bits)) - 1])
+        bits = _distance(self.packed, code)
+        return np.flatnonzero(bits <= np.partition(bits, at_least - 1)[at_least - 1])
+
+
+def _distance(packed: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(packed.view(np.uint64) ^ code.view(np.uint64)).sum(axis=1, dtype=np.int32)
 
 
 def _vectors(column: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
 
 
-def _search_shard(codes: Codes, k: int):
-    def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, ...]] = []
-        if len(rows) and len(queries):
-            dimensions = len(codes.centre)
-            ids, vectors = rows["vec_id"].to_numpy(), _vectors(rows["vector"], dimensions)
-            index = MultiIndex(codes.encode(vectors), codes.radius)
-            asked = _vectors(queries["vector"], dimensions)
-            for query, vector, code in zip(queries["vec_id"].to_numpy(), asked, codes.encode(asked)):
-                near = index.within(code, k + 1)
-                near = near[ids[near] != query]
-                scores = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], scores))[:k]
-                found.append((np.full(len(best), query), ids[near[best]], scores[best]))
-        columns = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+def _search_shards(codes: Codes, k: int):
+    """Search sorted rows: each shard's vectors come first and are indexed, then its queries stream past."""
+
+    def search(index: MultiIndex, ids: np.ndarray, vectors: np.ndarray, queries: pa.Table) -> pa.RecordBatch:
+        found = []
+        asked = _vectors(queries["vector"], len(codes.centre))
+        for query, vector, code in zip(queries["vec_id"].to_numpy(), asked, codes.encode(asked)):
+            near = index.within(code, k + 1)
+            near = near[ids[near] != query]
+            scores = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
+            best = np.lexsort((ids[near], scores))[:k]
+            found.append((np.full(len(best), query), ids[near[best]], scores[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, built = None, [], None
+        for batch in batches:
+            shards, asked = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("shard", "asked"))
+            cuts = np.flatnonzero((np.diff(shards) != 0) | (asked[1:] != asked[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(shards)]):
+                if start == end:
+                    continue
+                if shards[start] != shard:
+                    shard, held, built = shards[start], [], None
+                piece = batch.slice(start, end - start)
+                if not asked[start]:
+                    held.append(piece)
+                elif held or built:
+                    if not built:
+                        rows = pa.Table.from_batches(held)
+                        vectors = _vectors(rows["vector"], len(codes.centre))
+                        built, held = (MultiIndex(codes.encode(vectors), codes.flips, codes.radius), rows["vec_id"].to_numpy(), vectors), []
+                    yield search(*built, pa.Table.from_batches([piece]))
 
     return run
 
@@ -121,19 +153,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     usable = lambda rows: rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
     rows, asked = usable(vectors), usable(queries)
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    result = "query_id long, vec_id long, score double"
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (x.where(F.size("vector") == lengths["n"]) for x in (rows, asked))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     codes = learn_codes(_vectors(sample["vector"], lengths["n"]), k)
-    shards = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), lengths["count"] // SHARD_ROWS + 1)
-    blocks = asked.count() // QUERY_ROWS + 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    rows = rows.withColumn("shard", part(shards)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", part(blocks)).withColumn("shard", every(shards))
-    found = rows.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(_search_shard(codes, k), result)
+    parallel = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), lengths["count"] // MIN_SHARD_ROWS)
+    shards = max(parallel, lengths["count"] // SHARD_ROWS) + 1
+    rows = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"))
+    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asked"))
+    sharded = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asked")
+    found = sharded.mapInArrow(_search_shards(codes, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

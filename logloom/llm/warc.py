@@ -60,8 +60,15 @@ def _parse(record: bytes) -> tuple:
     return number(fields["WARC-Record-ID"]), "response", None, digest, len(payload), payload
 
 
+def arrow_uri(folder: str) -> str:
+    """The address by which Arrow knows a folder that Spark reaches at ``folder``."""
+    if folder.startswith(("s3a://", "s3n://")):
+        return f"s3{folder[3:]}"
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+
+
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return pafs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def _write_files(folder: str, date: str):

@@ -30,3 +30,9 @@ def test_empty_table(spark, workdir):
     folder = f"{workdir}/none"
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_records(warc.write_archives(none, folder), folder).count() == 0
+
+
+def test_addresses_for_arrow():
+    assert warc.arrow_uri("s3a://bucket/a s3a://b") == "s3://bucket/a s3a://b"
+    assert warc.arrow_uri("hdfs://host/a") == "hdfs://host/a" and warc.arrow_uri("file:/a") == "file:/a"
+    assert warc.arrow_uri("/a/b") == "file:///a/b"
