@@ -105,6 +105,22 @@ def file_token_profile(spark: SparkSession, root: str) -> DataFrame:
     return totals.join(distinct, "path").select("path", "lines", "tokens", "empty_tokens", "distinct_words")
 
 
+def key_terms(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that are frequent in it and rare in other files (TF-IDF)."""
+    files = lines.select("path").distinct().count()
+    per_file = tokenize(lines, "line", keep=("path",)).where("word <> ''").groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.round(F.col("count") * F.ln(F.lit(files) / F.col("files")), 6)
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("weight"), "word"))
+    ranked = per_file.join(spread, "word").withColumn("weight", weight).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("path", "rank", "word", "count", "weight")
+
+
+def file_key_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return key_terms(_lines(spark, root))
+
+
 def topic_of(path) -> "F.Column":
     """The path segment after the first '/', e.g. ``corpus/<topic>/doc.txt``; null without one."""
     return F.get(F.split(F.col(path), "/", -1), 1)
@@ -169,3 +185,15 @@ WORD_COUNT_BY_TOPIC_SQL = f"""
 SELECT split_part(path, '/', 2) AS topic, word, count(*) AS count
 FROM (SELECT path, {_WORDS} FROM text_files) GROUP BY 1, 2
 """
+
+# Equivalent SQL: words by their frequency in a file and their rarity among files.
+FILE_KEY_TERMS_SQL = """
+WITH words AS (SELECT path, unnest(string_split(line, ' ')) AS word FROM text_files
+), per_file AS (SELECT path, word, count(*) AS count FROM words WHERE word <> '' GROUP BY ALL
+), weighed AS (
+  SELECT path, word, count, round(count * ln((SELECT count(*) FROM (SELECT DISTINCT path FROM text_files)) / count(*) OVER (PARTITION BY word)), 6) AS weight
+  FROM per_file
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) AS INTEGER) AS rank, word, count, weight
+FROM weighed QUALIFY rank <= 10
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logloom.plans import consumers, quality, reduction, stages, traffic, words
+from logloom.plans import campaigns, consumers, quality, reduction, sharing, stages, traffic, words
 from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (quality.late_metadata, quality.LATE_METADATA_SQL),
     (reduction.reduce_requests_tables, reduction.REDUCE_REQUESTS_SQL),
     (reduction.iab_category_daily_counts, reduction.IAB_CATEGORY_DAILY_COUNTS_SQL),
+    (campaigns.interest_segment_changes, campaigns.INTEREST_SEGMENT_CHANGES_SQL),
+    (sharing.share_anonymous_history, sharing.SHARE_ANONYMOUS_HISTORY_SQL),
 ]
 
 
@@ -64,6 +66,7 @@ WORD_CASES = [
     (words.word_count_documents, words.WORD_COUNT_DOCUMENTS_SQL),
     (words.file_token_profile, words.FILE_TOKEN_PROFILE_SQL),
     (words.word_count_by_topic, words.WORD_COUNT_BY_TOPIC_SQL),
+    (words.file_key_terms, words.FILE_KEY_TERMS_SQL),
 ]
 
 
