@@ -15,12 +15,14 @@ LEVEL, SLOT, FIRST, LAST = "merge_level", "merge_slot", "first_batch", "last_bat
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` that arrive in folder ``root``."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet table ``<root>/<name>.parquet``, one file or a folder to which files are added."""
+    root = root.rstrip("/")
+    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
+    # Spark streams no path that is a single file, but a pattern may match one; the base path keeps partition columns.
+    reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root}/{{{name}.parquet}}")
 
 
 def run_summaries(stream: DataFrame, summarise: Summary, merge: Summary, out_path: str, checkpoint: str) -> None:

@@ -62,6 +62,15 @@ def test_stream_reduce_equals_daily_reduction(spark, scale):
     assert_same_rows(rows_of(got), rows_of(reduction.reduce_requests_by_day_tables(spark, root)))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["log_day"]])
+def test_streams_read_tables_of_several_files(spark, workdir, partition_by):
+    root = os.path.join(data_root(), "odd")
+    for name in ("ad_requests", "request_metadata"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.partitionBy(*partition_by).parquet(f"{workdir}/{name}.parquet")
+    assert_same_rows(rows_of(streams.stream_enrich_requests(spark, workdir)), rows_of(stages.attach_metadata_job(spark, root)))
+    assert_same_rows(rows_of(streams.stream_new_consumers(spark, workdir)), rows_of(streams.stream_new_consumers(spark, root)))
+
+
 def _drop_file(folder, name, rows):
     table = pa.table({"path": [r[0] for r in rows], "line_no": [r[1] for r in rows], "line": [r[2] for r in rows]})
     pq.write_table(table, os.path.join(folder, name))
