@@ -68,6 +68,7 @@ def test_streams_read_tables_of_several_files(spark, workdir, partition_by):
     for name in ("ad_requests", "request_metadata"):
         spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.partitionBy(*partition_by).parquet(f"{workdir}/{name}.parquet")
     assert_same_rows(rows_of(streams.stream_enrich_requests(spark, workdir)), rows_of(stages.attach_metadata_job(spark, root)))
+    assert_same_rows(rows_of(streams.stream_reduce_requests(spark, workdir)), rows_of(reduction.reduce_requests_by_day_tables(spark, root)))
     assert_same_rows(rows_of(streams.stream_new_consumers(spark, workdir)), rows_of(streams.stream_new_consumers(spark, root)))
 
 
