@@ -9,9 +9,10 @@ A sample tells how many flips and which search radius reach the true
 neighbours.  What is found within the radius is ranked by true distance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +72,21 @@ def learn_codes(sample: np.ndarray, k: int = NEIGHBOURS, rounds: int = 30) -> Co
 
 
 class MultiIndex:
-    """One table per substring over the codes of some vectors."""
+    """One table per substring over some codes; a query may differ in ``flips`` bits of each, or in as many as each one's own entry says."""
 
-    def __init__(self, packed: np.ndarray, flips: int, radius: int):
+    def __init__(self, packed: np.ndarray, flips: int | list[int], radius: int):
+        flips = [flips] * packed.shape[1] if isinstance(flips, int) else flips
         self.packed, self.radius = packed, radius
         self.order = np.concatenate([np.argsort(column, kind="stable").astype(np.int32) for column in packed.T])
         sizes = [np.bincount(column, minlength=1 << SUBSTRING_BITS) for column in packed.T]
         self.cuts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        self.tables = np.arange(packed.shape[1])[:, None] << SUBSTRING_BITS
-        self.masks = np.array([sum(1 << b for b in bits) for n in range(flips + 1) for bits in combinations(range(SUBSTRING_BITS), n)])
+        masks = {most: [sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(SUBSTRING_BITS), n)] for most in set(flips)}
+        self.columns = np.repeat(np.arange(len(flips)), [len(masks[most]) for most in flips])
+        self.masks = np.array([mask for most in flips for mask in masks[most]], np.int64)
 
     def within(self, code: np.ndarray, at_least: int) -> np.ndarray:
         """The codes found within the radius; where they are fewer than ``at_least``, the nearest so many of all."""
-        keys = (self.tables + (code.astype(np.int64)[:, None] ^ self.masks)).ravel()
+        keys = (self.columns << SUBSTRING_BITS) + (code.astype(np.int64)[self.columns] ^ self.masks)
         found = np.zeros(len(self.packed), bool)
         found[self.order[bt.ranges(self.cuts[keys], self.cuts[keys + 1] - self.cuts[keys])]] = True
         candidates = np.flatnonzero(found)
@@ -103,19 +106,8 @@ def _vectors(column: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
 
 
-def _search_shards(codes: Codes, k: int):
-    """Search sorted rows: each shard's vectors come first and are indexed, then its queries stream past."""
-
-    def search(index: MultiIndex, ids: np.ndarray, vectors: np.ndarray, queries: pa.Table) -> pa.RecordBatch:
-        found = []
-        asked = _vectors(queries["vector"], len(codes.centre))
-        for query, vector, code in zip(queries["vec_id"].to_numpy(), asked, codes.encode(asked)):
-            near = index.within(code, k + 1)
-            near = near[ids[near] != query]
-            scores = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], scores))[:k]
-            found.append((np.full(len(best), query), ids[near[best]], scores[best]))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+def search_shards(build: Callable[[pa.Table], Any], search: Callable[[Any, pa.Table], Iterator[pa.RecordBatch]]):
+    """Search rows dealt by :func:`in_shards`: ``build`` indexes each shard, then its queries stream past."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held, built = None, [], None
@@ -132,14 +124,41 @@ def _search_shards(codes: Codes, k: int):
                     held.append(piece)
                 elif held or built:
                     if not built:
-                        rows = pa.Table.from_batches(held)
-                        vectors = _vectors(rows["vector"], len(codes.centre))
-                        built, held = (MultiIndex(codes.encode(vectors), codes.flips, codes.radius), rows["vec_id"].to_numpy(), vectors), []
-                    yield search(*built, pa.Table.from_batches([piece]))
+                        built, held = build(pa.Table.from_batches(held)), []
+                    yield from search(built, pa.Table.from_batches([piece]))
 
     return run
 
 
+def in_shards(rows: DataFrame, queries: DataFrame, key: str, count: int) -> DataFrame:
+    """Deal about ``count`` rows to shards by ``key`` and each query to all shards, where it comes after the rows."""
+    parallel = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // MIN_SHARD_ROWS)
+    shards = max(parallel, count // SHARD_ROWS) + 1
+    rows = rows.select("*", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"))
+    queries = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asked"))
+    return rows.union(queries).repartition(shards, "shard").sortWithinPartitions("shard", "asked")
+
+
+def _vector_search(codes: Codes, k: int):
+    def build(rows: pa.Table) -> tuple[MultiIndex, np.ndarray, np.ndarray]:
+        vectors = _vectors(rows["vector"], len(codes.centre))
+        return MultiIndex(codes.encode(vectors), codes.flips, codes.radius), rows["vec_id"].to_numpy(), vectors
+
+    def search(built: tuple[MultiIndex, np.ndarray, np.ndarray], queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        index, ids, vectors = built
+        found = []
+        asked = _vectors(queries["vector"], len(codes.centre))
+        for query, vector, code in zip(queries["vec_id"].to_numpy(), asked, codes.encode(asked)):
+            near = index.within(code, k + 1)
+            near = near[ids[near] != query]
+            scores = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
+            best = np.lexsort((ids[near], scores))[:k]
+            found.append((np.full(len(best), query), ids[near[best]], scores[best]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+
+    return search_shards(build, search)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each of ``queries`` by Euclidean distance.
 
@@ -158,12 +177,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     rows, asked = (x.where(F.size("vector") == lengths["n"]) for x in (rows, asked))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     codes = learn_codes(_vectors(sample["vector"], lengths["n"]), k)
-    parallel = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), lengths["count"] // MIN_SHARD_ROWS)
-    shards = max(parallel, lengths["count"] // SHARD_ROWS) + 1
-    rows = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"))
-    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asked"))
-    sharded = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asked")
-    found = sharded.mapInArrow(_search_shards(codes, k), "query_id long, vec_id long, score double")
+    found = in_shards(rows, asked, "vec_id", lengths["count"]).mapInArrow(_vector_search(codes, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -2,16 +2,14 @@
 
 Every run of words in a text votes, by the bits of its hash, for or against
 each bit of the fingerprint; repeated runs vote as often as they occur.  To
-find fingerprints within a Hamming radius, each is cut into twelve blocks, with
-one table per block, keyed by that block.  Two fingerprints at most 11 bits
-apart agree in some block.  For a wider radius, the tables are also asked for
-each block with a few bits flipped: with ``n`` flips, all fingerprints at most
-12 * n + 11 bits apart are found, and most of those somewhat farther.
+find fingerprints within a Hamming radius, each is cut into 16 substrings with
+a table each.  The radius is shared out so that two fingerprints within it
+must agree in some substring up to the few bits that its table is searched
+for, so none is missed.
 """
 
 import hashlib
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import bytestext as bt
+from logloom.llm.neighbours import SUBSTRING_BITS, MultiIndex, in_shards, search_shards
 from logloom.sources.tables import load_table, materialize
 
 BITS = 256
@@ -27,9 +26,6 @@ SHINGLE_WORDS = 5
 RADIUS = 7
 # Texts that share four fifths of their shingles differ in about 38 bits, unrelated ones in about 128.
 NEAR_RADIUS = 50
-NEAR_FLIPS = 2
-# First bit and width of the three blocks in each 64-bit word.
-BLOCKS = [(0, 22), (22, 21), (43, 21)]
 VOTES = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64) - 1
 FIRST_ID = -(1 << 63)
 
@@ -63,46 +59,47 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.bitwise_count(a ^ b).sum(axis=1) / BITS
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
 
 
-def search(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS, flips: int | None = None) -> DataFrame:
-    """Pairs (query, fingerprint, distance) at most ``radius`` bits apart, equal ones included.
+def _search(fingerprints: DataFrame, queries: DataFrame, radius: int, answer: Callable[[MultiIndex, pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``answer`` says of the distinct queries in each shard of the distinct fingerprints."""
+    substrings = BITS // SUBSTRING_BITS
+    # A pair that differs in more bits than these in every substring differs in more than ``radius`` in all.
+    flips = [(radius + 1 + i) // substrings - 1 for i in range(substrings)]
+    distinct = lambda rows: rows.where("fingerprint is not null").select(F.unhex("fingerprint").alias("code")).distinct()
+    dealt = in_shards(distinct(fingerprints), distinct(queries), "code", fingerprints.count())
+    return dealt.mapInArrow(search_shards(lambda rows: MultiIndex(_codes(rows["code"]), flips, radius), answer), schema)
+
+
+def search(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All pairs (query, fingerprint, distance) at most ``radius`` bits apart, equal ones included.
 
     Both inputs hold hex fingerprints in the column fingerprint; each distinct
-    value counts once and null takes no part.  All pairs are found, unless
-    fewer ``flips`` for each block are given than the radius needs.
+    value counts once and null takes no part.
     """
-    n_words = BITS // 64
-    flips = radius // (n_words * len(BLOCKS)) if flips is None else flips
-    spark = fingerprints.sparkSession
-    blocks = [(word, ((1 << width) - 1) << first, first, width) for word in range(n_words) for first, width in BLOCKS]
-    probes = [
-        (number, word, _signed(mask), _signed(sum(1 << first + bit for bit in chosen)))
-        for number, (word, mask, first, width) in enumerate(blocks)
-        for n in range(flips + 1)
-        for chosen in combinations(range(width), n)
-    ]
-
-    def keyed(frame: DataFrame, name: str, keys: list[tuple[int, int, int, int]]) -> DataFrame:
-        words = [F.conv(F.substring("fingerprint", 16 * i + 1, 16), 16, -10).cast("long") for i in range(n_words)]
-        codes = frame.select("fingerprint").where("fingerprint is not null").distinct().select(F.array(*words).alias(name))
-        keys = F.broadcast(spark.createDataFrame(keys, "_table int, _word int, _mask long, _flip long"))
-        block = F.get(name, F.col("_word")).bitwiseAND(F.col("_mask")).bitwiseXOR(F.col("_flip"))
-        return codes.crossJoin(keys).select(name, "_table", block.alias("_block"))
-
-    differing = [F.get("_query", F.lit(i)).bitwiseXOR(F.get("_code", F.lit(i))) for i in range(n_words)]
-    distance = sum((F.bit_count(word) for word in differing), F.lit(0))
-    # A pair that meets in several tables counts in the first.
-    earlier = [(F.lit(number) < F.col("_table")) & (F.bit_count(differing[word].bitwiseAND(F.lit(_signed(mask)))) <= flips) for number, (word, mask, *_) in enumerate(blocks)]
-    met = earlier[0]
-    for other in earlier[1:]:
-        met = met | other
-    text = lambda name: F.lower(F.concat(*[F.lpad(F.hex(F.get(name, F.lit(i))), 16, "0") for i in range(n_words)]))
-    table = keyed(fingerprints, "_code", [p for p in probes if not p[3]])
-    pairs = table.join(keyed(queries, "_query", probes), ["_table", "_block"]).where((distance <= radius) & ~met)
-    return pairs.select(text("_query").alias("query"), text("_code").alias("fingerprint"), distance.alias("distance"))
+
+    def pairs(index: MultiIndex, asked: pa.Table) -> Iterator[pa.RecordBatch]:
+        for code in _codes(asked["code"]):
+            near = index.packed[index.within(code, 0)]
+            distance = np.bitwise_count(near ^ code).sum(axis=1, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([code.tobytes()] * len(near), pa.binary()), pa.array([x.tobytes() for x in near], pa.binary()), pa.array(distance)], names=["query", "fingerprint", "distance"]
+            )
+
+    text = lambda name: F.lower(F.hex(name)).alias(name)
+    return _search(fingerprints, queries, radius, pairs, "query binary, fingerprint binary, distance int").select(text("query"), text("fingerprint"), "distance")
+
+
+def count_near(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """How many pairs :func:`search` finds for each query, without a row for each pair."""
+
+    def counts(index: MultiIndex, asked: pa.Table) -> Iterator[pa.RecordBatch]:
+        sizes = [len(index.within(code, 0)) for code in _codes(asked["code"])]
+        yield pa.RecordBatch.from_arrays([asked["code"].combine_chunks(), pa.array(sizes, pa.int64())], names=["query", "near"])
+
+    return _search(fingerprints, queries, radius, counts, "query binary, near long").groupBy(F.lower(F.hex("query")).alias("query")).agg(F.sum("near").alias("near"))
 
 
 def by_descending_id(documents: DataFrame, parts: int) -> DataFrame:
@@ -171,13 +168,13 @@ COMPARED = "doc_id long, n_chars long, edited_sha256 string, fingerprint string,
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document, and how it holds up when half the text is replaced.
 
-    For every fiftieth document, ``near_fingerprints`` counts the other
-    distinct fingerprints found within ``NEAR_RADIUS``; elsewhere it is null.
+    For every fiftieth document, ``near_fingerprints`` counts all other
+    distinct fingerprints within ``NEAR_RADIUS``; elsewhere it is null.
     """
     documents = load_table(spark, root, "documents")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     compared = materialize(by_descending_id(documents, parts).mapInArrow(_compare, COMPARED))
     asked = F.col("doc_id") % 50 == 0
-    found = search(compared, compared.where(asked), NEAR_RADIUS, NEAR_FLIPS).groupBy("query").agg((F.count(F.lit(1)) - 1).alias("near_fingerprints"))
+    found = count_near(compared, compared.where(asked), NEAR_RADIUS).select("query", (F.col("near") - 1).alias("near_fingerprints"))
     matched = compared.where(asked).join(found, F.col("fingerprint") == F.col("query"), "left").drop("query")
     return matched.unionByName(compared.where(~F.coalesce(asked, F.lit(False))), allowMissingColumns=True)

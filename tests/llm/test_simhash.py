@@ -74,3 +74,20 @@ def test_flipped_blocks_find_all_they_promise(spark):
     frame = spark.createDataFrame(near, "fingerprint string")
     found = simhash.search(frame, frame.limit(1), 35).collect()
     assert sorted((r.distance, r.fingerprint) for r in found) == [(i, text) for i, (text,) in enumerate(near)]
+
+
+def test_every_near_fingerprint_is_counted(spark, documents, write_table):
+    draw = random.Random(4)
+    words = [f"w{draw.randrange(5000)}" for _ in range(300)]
+    texts = {0: " ".join(words)}
+    for i in range(1, 900):  # made-up copies with more and more changed words
+        copy = list(words)
+        for place in draw.sample(range(300), 4 + i % 16):
+            copy[place] = f"new{i}"
+        texts[50 * (i // 3) + 1 + i % 3] = " ".join(copy)
+    rows = simhash.document_fingerprints(spark, write_table(documents=documents(texts))).collect()
+    prints = {r.fingerprint for r in rows}
+    [asked] = [r for r in rows if r.doc_id == 0]
+    distances = [(int(asked.fingerprint, 16) ^ int(other, 16)).bit_count() for other in prints]
+    assert sum(35 < d <= 50 for d in distances) > 200 and max(distances) > 50
+    assert asked.near_fingerprints == sum(d <= 50 for d in distances) - 1
