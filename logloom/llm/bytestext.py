@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 LONG_SPAN = 256
 
 WHITESPACE = np.zeros(256, bool)

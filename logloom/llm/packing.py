@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Tokens that are packed together: a task holds so many at a time.
 WINDOW_TOKENS = 4 << 20
+# Pieces handed over at once, with up to 8 KB of ids each.
+BATCH_PIECES = 512
 CACHED_WORDS = 1 << 20
 # A sign that stands between words that are encoded together, and how many those are.
 MARK, JOINED_WORDS = "\x00", 256
@@ -56,8 +58,8 @@ class WordTokenizer:
             else:
                 runs.append([word])
         new, lengths = [self.ids], [self.lengths]
-        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([f" {MARK} ".join(run) for run in runs], add_special_tokens=False)):
-            ids = np.array(encoded.ids, np.uint32)
+        for run in runs:  # one by one, since an encoded text takes far more memory than its ids
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(run)], add_special_tokens=False)[0].ids, np.uint32)
             marks = np.flatnonzero(ids == self.mark) if len(run) > 1 else np.zeros(0, np.int64)
             lengths.append(np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1)
             new.append(np.delete(ids, marks))
@@ -141,18 +143,18 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOK
             lengths = np.concatenate(counts)
             ids, begins = np.concatenate(streams), np.cumsum(lengths) - lengths
             keys = pa.concat_arrays(doc_ids)
+            doc_ids.clear(), streams.clear(), counts.clear()
+            held = 0
             pieces = assign(lengths, capacity)
             pieces.sort(key=lambda p: p[3])
-            for k in range(0, len(pieces), 2048):
-                document, start, length, sequence, offset = np.array(pieces[k : k + 2048], np.int64).T
+            for k in range(0, len(pieces), BATCH_PIECES):
+                document, start, length, sequence, offset = np.array(pieces[k : k + BATCH_PIECES], np.int64).T
                 spans = zip((begins[document] + start).tolist(), (begins[document] + start + length).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(document)), pa.array(start), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(lengths[document]), pa.array(next_sequence + sequence), pa.array(offset)],
                     names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
             next_sequence += pieces[-1][3] + 1
-            doc_ids.clear(), streams.clear(), counts.clear()
-            held = 0
 
         for batch in batches:
             for first, data, offsets in bt.chunks(batch.column("text")):
