@@ -32,6 +32,7 @@ CACHED_PIECES = 1 << 19
 # Pieces that are encoded as one text, since each text has a cost of its own.
 JOINED_PIECES = 256
 LEARNED_PIECES = 1 << 14
+JUDGED_LINKS = 1 << 20
 # After a space, these bytes may begin white space, over which a tokenizer may join.
 MAYBE_WHITE = np.zeros(256, bool)
 MAYBE_WHITE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -233,13 +234,40 @@ def align(documents: DataFrame, tokenizers: tuple[str, bytes, bytes]) -> DataFra
     return documents.select(F.col("doc_id").cast("long"), spaced).mapInArrow(run, ALIGNED)
 
 
+def link_runs(links: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole rows with about ``JUDGED_LINKS`` links: the links, and the offsets of their rows from 0.
+
+    A row with more links makes a run of its own.
+    """
+    values, offsets = links.values.to_numpy(), links.offsets.to_numpy().astype(np.int64)
+    row = 0
+    while row < len(links):
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + JUDGED_LINKS, side="right")) - 1)
+        yield values[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
+        row = last
+
+
+def sums_of_links(links: pa.ListArray, *tables: np.ndarray) -> list[np.ndarray]:
+    """For each table of numbers by link, the sum over every row's links."""
+    sums = [np.zeros(len(links), np.int64) for _ in tables]
+    row = 0
+    for values, offsets in link_runs(links):
+        for own, table in zip(sums, tables):
+            running = np.zeros(len(values) + 1, np.int64)
+            np.cumsum(table[values], out=running[1:])
+            own[row : row + len(offsets) - 1] = np.diff(running[offsets])
+        row += len(offsets) - 1
+    return sums
+
+
 def link_counts(aligned: DataFrame, possible: int) -> DataFrame:
     """How often each of ``possible`` links occurs in all documents; each task adds up its own first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(possible, np.int64)
         for batch in batches:
-            counts += np.bincount(batch.column("links").flatten().to_numpy(), minlength=possible)
+            for values, _ in link_runs(batch.column("links")):
+                counts += np.bincount(values, minlength=possible)
         links = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int32)), pa.array(counts[links])], names=["link", "count"])
 
@@ -265,11 +293,7 @@ def judge_links(aligned: DataFrame, links: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = table.value
         for batch in batches:
-            links = batch.column("links")
-            of_links, rows = links.flatten().to_numpy(), np.repeat(np.arange(len(batch)), links.value_lengths().to_numpy())
-            total = np.zeros(len(batch), np.int64)
-            np.add.at(total, rows, counts[of_links])
-            n_best = np.bincount(rows, best[of_links], minlength=len(batch)).astype(np.int64)
+            n_best, total = sums_of_links(batch.column("links"), best, counts)
             columns = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_best), pa.array(total)], names=[f.name for f in kept] + ["n_best", "count_sum"])
 

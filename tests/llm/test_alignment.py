@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from logloom.llm import alignment
 
@@ -67,3 +69,20 @@ def test_common_ends():
 
 def test_empty_table(spark, documents, write_table):
     assert alignment.aligned_documents(spark, write_table(documents=documents([]))).count() == 0
+
+
+def test_links_are_summed_in_bounded_memory():
+    sizes = np.random.default_rng(1).integers(0, 3000, 4000)
+    sizes[[5, -1]] = 0, alignment.JUDGED_LINKS + 7
+    offsets = np.append(0, np.cumsum(sizes))
+    links = np.random.default_rng(2).integers(0, 1000, offsets[-1]).astype(np.int32)
+    column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(links))[3:]
+    counts = np.arange(1000) ** 3
+    tracemalloc.start()
+    n_odd, total = alignment.sums_of_links(column, counts % 2 == 1, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = [links[a:b] for a, b in zip(offsets[3:], offsets[4:])]
+    assert total.tolist() == [int(counts[x].sum()) for x in rows]
+    assert n_odd.tolist() == [int((x % 2).sum()) for x in rows]
+    assert peak < 8 * len(links)  # less than one number for each link
