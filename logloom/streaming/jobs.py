@@ -8,7 +8,7 @@ from logloom.functions.text import split_words
 from logloom.functions.time import epoch_seconds
 from logloom.operators.requests import filter_requests
 from logloom.plans import daily
-from logloom.sources.days import is_missing
+from logloom.sources.days import is_missing, read_or_empty
 from logloom.sources.sinks import output_location
 from logloom.streaming.sources import read_summaries, run_summaries
 
@@ -149,10 +149,11 @@ def run_stream_reduction(
     a day is written once, a restart redoes only an unrecorded day, and no
     row is emitted twice.  Returns the days emitted by this call.
     """
-    land(filter_requests(requests), f"{root}/landed/requests", f"{root}/_ck/requests")
+    requests = filter_requests(requests)
+    land(requests, f"{root}/landed/requests", f"{root}/_ck/requests")
     land(metadata, f"{root}/landed/metadata", f"{root}/_ck/metadata")
-    req = spark.read.parquet(f"{root}/landed/requests")
-    meta = spark.read.parquet(f"{root}/landed/metadata")
+    req = read_or_empty(spark, f"{root}/landed/requests", requests.schema)
+    meta = read_or_empty(spark, f"{root}/landed/metadata", metadata.schema)
     if not close_all:
         latest = [x.agg(F.max("log_day")).first()[0] for x in (req, meta)]
         if None in latest:

@@ -72,6 +72,17 @@ def test_streams_read_tables_of_several_files(spark, workdir, partition_by):
     assert_same_rows(rows_of(streams.stream_new_consumers(spark, workdir)), rows_of(streams.stream_new_consumers(spark, root)))
 
 
+@pytest.mark.parametrize("empty", ["ad_requests", "request_metadata"])
+def test_stream_reduce_takes_a_table_without_rows(spark, workdir, empty):
+    root = os.path.join(data_root(), "odd")
+    for name in ("ad_requests", "request_metadata"):
+        table = pq.read_table(f"{root}/{name}.parquet")
+        pq.write_table(table.slice(0, 0) if name == empty else table, f"{workdir}/{name}.parquet")
+    got = rows_of(streams.stream_reduce_requests(spark, workdir))
+    assert_same_rows(got, rows_of(reduction.reduce_requests_by_day_tables(spark, workdir)))
+    assert bool(got) == (empty == "request_metadata")
+
+
 def _drop_file(folder, name, rows):
     table = pa.table({"path": [r[0] for r in rows], "line_no": [r[1] for r in rows], "line": [r[2] for r in rows]})
     pq.write_table(table, os.path.join(folder, name))
@@ -110,6 +121,7 @@ def test_batches_merge_in_levels_and_a_stop_while_merging_counts_nothing_twice(s
 
     for batch in range(18):
         _drop_file(src, f"{batch:02}.parquet", [("p", 1, f"all w{batch}")] if batch % 5 else [])
+        os.utime(f"{src}/{batch:02}.parquet", (1e9 + batch, 1e9 + batch))  # files stream in the order of their times
     with pytest.raises(StreamingQueryException):
         sources.run_summaries(stream(), jobs.word_counts, merge, out, ck)
     read = lambda: dict(rows_of(sources.read_summaries(spark, out, "word string, count bigint", jobs.sum_words)))
