op8_document_fingerprints: count the votes of word runs in bytes

Symptom: Most CPU time goes to Python in the step that fingerprints each text and its edited copy.
Evidence: Profiled, half of that step was a histogram of 8192 cells for each text, filled through 64-bit numbers eight times the size of the hashes, and a tenth was gathering words into runs one place at a time.
Fix: The bits of 255 hashes at a time are summed as bytes, and runs of words are built from shifted slices. Fingerprints are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 482 -> 435 s, shuffle 0.75 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 5464 -> 2939 s, shuffle 8.18 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 58 -> 88 s, peak JVM execution memory of a task 1380 -> 170 MB; with hot keys, at 0.6 GB of input CPU 425 -> 276 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -133,16 +133,15 @@ def shingles(words: np.ndarray, rows: np.ndarray, n_rows: int, width: int) -> tu
 
     A row with fewer words has one shingle, its whole sequence.
     """
-    counts = np.bincount(rows, minlength=n_rows)
-    firsts = np.cumsum(counts) - counts
-    heads = np.flatnonzero((np.arange(len(words)) - firsts[rows] + width <= counts[rows]) | (np.arange(len(words)) == firsts[rows]))
+    counts, whole = np.bincount(rows, minlength=n_rows), max(0, len(words) - width + 1)
+    heads = np.append(True, rows[1:] != rows[:-1])[: len(words)]
+    heads[:whole] |= rows[:whole] == rows[len(words) - whole :]
+    total = words.copy()
+    for step in range(1, width):
+        total *= np.uint64(BASE)
+        total[:-step] += words[step:] * (rows[step:] == rows[:-step])
     owner = rows[heads]
-    total = np.zeros(len(heads), np.uint64)
-    for step in range(width):
-        there = step < counts[owner]
-        total = total * np.uint64(BASE)
-        total[there] += words[heads[there] + step]
-    return mix(total + np.minimum(counts[owner], width).astype(np.uint64)), owner
+    return mix(total[heads] + np.minimum(counts[owner], width).astype(np.uint64)), owner
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

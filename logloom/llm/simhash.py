@@ -26,7 +26,8 @@ SHINGLE_WORDS = 5
 RADIUS = 7
 # Texts that share four fifths of their shingles differ in about 38 bits, unrelated ones in about 128.
 NEAR_RADIUS = 50
-VOTES = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64) - 1
+# Each shingle is hashed once for every 64 bits of the fingerprint.
+LANES = np.arange(BITS // 64, dtype=np.uint64) * np.uint64(7919)
 FIRST_ID = -(1 << 63)
 
 
@@ -36,21 +37,19 @@ def simhash(column: pa.Array, width: int = SHINGLE_WORDS) -> np.ndarray:
     Case of A-Z and white space don't matter.  A text of fewer than ``width``
     words casts one vote as a whole; a null or empty text has the all-zero fingerprint.
     """
-    size = BITS // 8
-    result = np.zeros((len(column), size), np.uint8)
-    lanes = np.arange(size) * 256
+    result = np.zeros((len(column), BITS // 8), np.uint8)
     for first, data, offsets in bt.chunks(column):
         data = bt.ASCII_LOWER[data]
         starts, ends, rows = bt.word_spans(data, offsets)
         terms, rows = bt.shingles(bt.Fingerprints(data).of(starts, ends), rows, len(offsets) - 1, width)
         cuts = np.searchsorted(rows, np.arange(len(offsets)))
         for i in np.flatnonzero(np.diff(cuts)):
-            own = terms[cuts[i] : cuts[i + 1]]
-            cells = np.zeros(size * 256, np.int64)
-            for k in range(0, len(own), 65536):
-                hashes = np.stack([bt.mix(own[k : k + 65536] + np.uint64(7919 * lane)) for lane in range(size // 8)], axis=1)
-                cells += np.bincount((hashes.view(np.uint8) + lanes).ravel(), minlength=size * 256)
-            result[first + i] = np.packbits((cells.reshape(size, 256) @ VOTES).ravel() > 0)
+            own = terms[cuts[i] : cuts[i + 1], None]
+            votes = np.zeros(BITS, np.int64)
+            for k in range(0, len(own), 255):  # the votes of so many fit a byte
+                hashes = bt.mix(own[k : k + 255] + LANES)
+                votes += np.unpackbits(hashes.view(np.uint8), axis=1).sum(axis=0, dtype=np.uint8)
+            result[first + i] = np.packbits(2 * votes > len(own))
     return result
 
 

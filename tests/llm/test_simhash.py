@@ -20,6 +20,15 @@ def test_edited_copies_are_near_and_case_is_ignored():
     assert not prints[4].any() and not prints[5].any() and prints[6].any()
 
 
+def test_every_run_of_words_has_one_vote():
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(40)}" for _ in range(n)) for n in (5, 6, 8, 258, 259, 260, 1500)] + ["again " * 1279]
+    for text, whole in zip(texts, simhash.simhash(pa.array(texts))):
+        words = text.split()
+        votes = np.unpackbits(simhash.simhash(pa.array([" ".join(words[i : i + 5]) for i in range(len(words) - 4)])), axis=1)
+        assert (np.unpackbits(whole) == (votes.mean(axis=0) > 0.5)).all()
+
+
 def test_search_finds_all_within_the_radius(spark):
     draw = np.random.default_rng(3)
     base = draw.integers(0, 256, (6, 32), dtype=np.uint8)
