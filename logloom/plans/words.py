@@ -109,7 +109,8 @@ def key_terms(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words of each file that are frequent in it and rare in other files (TF-IDF)."""
     files = lines.select("path").distinct().count()
     per_file = tokenize(lines, "line", keep=("path",)).where("word <> ''").groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
-    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Reading the count here too lets both uses of per_file share one shuffle of the words.
+    spread = per_file.groupBy("word").agg(F.count_if(F.col("count") > 0).alias("files"))
     weight = F.round(F.col("count") * F.ln(F.lit(files) / F.col("files")), 6)
     rank = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("weight"), "word"))
     ranked = per_file.join(spread, "word").withColumn("weight", weight).withColumn("rank", rank)

@@ -1,6 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -104,3 +105,12 @@ def test_bucketed_logs_join_without_a_shuffle(spark, workdir):
             spark.sql(f"DROP TABLE {name}_{t}")
     assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
     assert rows == sorted(map(repr, reduction.reduce_requests_tables(spark, root).collect())) != []
+
+
+def test_key_terms_shuffle_the_words_of_each_file_once(spark, no_broadcast):
+    lines = [("a", "x y y "), ("a", "x"), ("a", "x"), ("b", "x  z"), ("b", None), (None, "z"), ("c", "")]
+    terms = words.key_terms(spark.createDataFrame(lines, "path string, line string"))
+    found = {(r.path, r["rank"], r.word, r["count"], r.weight) for r in terms.collect()}
+    assert found == {("a", 1, "y", 2, 2.772589), ("a", 2, "x", 3, 2.079442), ("b", 1, "x", 1, 0.693147), ("b", 2, "z", 1, 0.693147), (None, 1, "z", 1, 0.693147)}
+    plan = terms._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"[- ]Exchange hashpartitioning\(path#\d+, word#\d+", plan)) - len(re.findall(r"ReusedExchange .*Exchange hashpartitioning\(path#\d+, word#\d+", plan)) == 1
