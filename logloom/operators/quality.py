@@ -116,8 +116,9 @@ def unmatched_requests(requests: DataFrame, metadata: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("matched", F.lit(True))
     )
-    tagged = left_join_spread_nulls(requests.select("log_day", "request_id"), ids, "request_id")
-    has_id = F.col("request_id").isNotNull()
+    # With this flag the join shuffles an id only as its key, not a second time as a column.
+    rows = requests.select("log_day", "request_id", F.col("request_id").isNotNull().alias("has_id"))
+    tagged, has_id = left_join_spread_nulls(rows, ids, "request_id"), F.col("has_id")
     return tagged.groupBy("log_day").agg(
         _flag(has_id).alias("requests"),
         _flag(has_id & F.col("matched").isNull()).alias("unmatched"),

@@ -114,3 +114,14 @@ def test_key_terms_shuffle_the_words_of_each_file_once(spark, no_broadcast):
     assert found == {("a", 1, "y", 2, 2.772589), ("a", 2, "x", 3, 2.079442), ("b", 1, "x", 1, 0.693147), ("b", 2, "z", 1, 0.693147), (None, 1, "z", 1, 0.693147)}
     plan = terms._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"[- ]Exchange hashpartitioning\(path#\d+, word#\d+", plan)) - len(re.findall(r"ReusedExchange .*Exchange hashpartitioning\(path#\d+, word#\d+", plan)) == 1
+
+
+def test_unmatched_requests_shuffle_each_id_once(spark, no_broadcast):
+    days = lambda rows: spark.createDataFrame(rows, "log_day int, request_id string")
+    counts = quality.quality.unmatched_requests(days([(1, "a"), (1, "a"), (1, "b"), (1, None), (2, ""), (2, "c"), (3, None), (3, None)]), days([(9, "a"), (9, "a"), (1, "c"), (1, None)]))
+    assert sorted(map(tuple, counts.collect())) == [(1, 3, 1, 1), (2, 2, 1, 0), (3, 0, 0, 2)]
+    plan = counts._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    left = plan.children().head().output()
+    assert [left.apply(i).name() for i in range(left.size())] == ["log_day", "has_id", "_jk"]
