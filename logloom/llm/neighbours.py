op8_document_fingerprints: search fewer and larger shards

Symptom: Counting near fingerprints is the second largest step, and each query repeats it for every shard of fingerprints, whose number grows with the table.
Evidence: A query looks up 3872 keys in a shard however few rows it has, and at 8192 rows these lookups cost more than comparing what they find.
Fix: Shards grow with the square root of the table, up to the same 200,000 rows as before. The index is built without spare copies of its table of positions, so a shard of 32,768 rows takes less memory than one of 8192 did. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 482 -> 435 s, shuffle 0.75 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 5464 -> 2939 s, shuffle 8.18 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 58 -> 88 s, peak JVM execution memory of a task 1380 -> 170 MB; with hot keys, at 0.6 GB of input CPU 425 -> 276 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -78,8 +78,10 @@ class MultiIndex:
         flips = [flips] * packed.shape[1] if isinstance(flips, int) else flips
         self.packed, self.radius = packed, radius
         self.order = np.concatenate([np.argsort(column, kind="stable").astype(np.int32) for column in packed.T])
-        sizes = [np.bincount(column, minlength=1 << SUBSTRING_BITS) for column in packed.T]
-        self.cuts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        self.cuts = np.zeros((packed.shape[1] << SUBSTRING_BITS) + 1, np.int64)
+        for sizes, column in zip(self.cuts[1:].reshape(-1, 1 << SUBSTRING_BITS), packed.T):
+            sizes[:] = np.bincount(column, minlength=1 << SUBSTRING_BITS)
+        np.cumsum(self.cuts, out=self.cuts)
         masks = {most: [sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(SUBSTRING_BITS), n)] for most in set(flips)}
         self.columns = np.repeat(np.arange(len(flips)), [len(masks[most]) for most in flips])
         self.masks = np.array([mask for most in flips for mask in masks[most]], np.int64)
@@ -90,7 +92,7 @@ class MultiIndex:
         found = np.zeros(len(self.packed), bool)
         found[self.order[bt.ranges(self.cuts[keys], self.cuts[keys + 1] - self.cuts[keys])]] = True
         candidates = np.flatnonzero(found)
-        candidates = candidates[_distance(self.packed[candidates], code) <= self.radius]
+        candidates = candidates[_distance(self.packed.take(candidates, axis=0), code) <= self.radius]
         at_least = min(at_least, len(self.packed))
         if len(candidates) >= at_least:
             return candidates
@@ -130,9 +132,12 @@ def search_shards(build: Callable[[pa.Table], Any], search: Callable[[Any, pa.Ta
     return run
 
 
-def in_shards(rows: DataFrame, queries: DataFrame, key: str, count: int) -> DataFrame:
-    """Deal about ``count`` rows to shards by ``key`` and each query to all shards, where it comes after the rows."""
-    parallel = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // MIN_SHARD_ROWS)
+def in_shards(rows: DataFrame, queries: DataFrame, key: str, count: int, least: int = MIN_SHARD_ROWS) -> DataFrame:
+    """Deal about ``count`` rows to shards by ``key`` and each query to all shards, where it comes after the rows.
+
+    A shard has about ``least`` rows or more, if there are so many.
+    """
+    parallel = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // least)
     shards = max(parallel, count // SHARD_ROWS) + 1
     rows = rows.select("*", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"))
     queries = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asked"))

@@ -10,6 +10,7 @@ for, so none is missed.
 
 import hashlib
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import bytestext as bt
-from logloom.llm.neighbours import SUBSTRING_BITS, MultiIndex, in_shards, search_shards
+from logloom.llm.neighbours import MIN_SHARD_ROWS, SUBSTRING_BITS, MultiIndex, in_shards, search_shards
 from logloom.sources.tables import load_table, materialize
 
 BITS = 256
@@ -68,7 +69,9 @@ def _search(fingerprints: DataFrame, queries: DataFrame, radius: int, answer: Ca
     # A pair that differs in more bits than these in every substring differs in more than ``radius`` in all.
     flips = [(radius + 1 + i) // substrings - 1 for i in range(substrings)]
     distinct = lambda rows: rows.where("fingerprint is not null").select(F.unhex("fingerprint").alias("code")).distinct()
-    dealt = in_shards(distinct(fingerprints), distinct(queries), "code", fingerprints.count())
+    count = fingerprints.count()
+    # A query looks up thousands of keys in every shard, so a larger table gets larger shards and not only more of them.
+    dealt = in_shards(distinct(fingerprints), distinct(queries), "code", count, max(MIN_SHARD_ROWS, 32 * isqrt(count)))
     return dealt.mapInArrow(search_shards(lambda rows: MultiIndex(_codes(rows["code"]), flips, radius), answer), schema)
 
 
